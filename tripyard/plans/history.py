@@ -100,22 +100,14 @@ def ensure_history_tables(spark: SparkSession, layout: FeedLayout, history_db: s
         ensure_table(spark, layout.staging_table(staging_db), layout.table_schema)
 
 
-def _publish(spark: SparkSession, rows_dir: str, table: str) -> None:
-    """Dynamic-partition INSERT OVERWRITE of the rows stored in ``rows_dir``."""
-    child = dynamic_overwrite_session(spark)
-    cols = child.table(table).columns
-    child.read.parquet(rows_dir).select(*cols).write.insertInto(table, overwrite=True)
-    spark.sql(f"REFRESH TABLE {table}")
-
-
-def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str,
-                       work: str) -> dict[str, int]:
-    """Insert-only merge of accepted rows into a history table.
-
-    Returns the rows inserted per file name. The entering rows are written
-    to ``work`` first, because Spark does not overwrite a table that the same
-    query reads. A partition that already holds rows (a file delivered again
-    with new lines) is rewritten with its old rows kept.
+def stage_entering(spark: SparkSession, accepted: DataFrame, table: str,
+                   work: str) -> tuple[str, dict[str, int]]:
+    """Write the rows that enter ``table`` to ``work``; count them per file.
+
+    The entering rows are materialized because Spark does not overwrite a
+    table that the same query reads. A partition that already holds rows (a
+    file delivered again with new lines) is staged with its old rows kept,
+    so publishing it loses nothing.
     """
     history = spark.table(table)
     new_dir = f"{work}/entering"
@@ -124,15 +116,31 @@ def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str,
     entering = spark.read.parquet(new_dir)
     counts = {r["filename"]: r["n"] for r in
               entering.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return {}
-    touched = sorted(counts)
-    existing = [r["filename"] for r in history.where(F.col("filename").isin(touched))
-                .select("filename").distinct().collect()]
-    if existing:
-        (spark.table(table).where(F.col("filename").isin(existing))
-         .write.mode("append").parquet(new_dir))
-    _publish(spark, new_dir, table)
+    if counts:
+        existing = [r["filename"] for r in history.where(F.col("filename").isin(sorted(counts)))
+                    .select("filename").distinct().collect()]
+        if existing:
+            (history.where(F.col("filename").isin(existing))
+             .write.mode("append").parquet(new_dir))
+    return new_dir, counts
+
+
+def publish(spark: SparkSession, rows_dir: str, table: str) -> None:
+    """Dynamic-partition INSERT OVERWRITE of the rows stored in ``rows_dir``:
+    only the file partitions present there are replaced, each whole."""
+    child = dynamic_overwrite_session(spark)
+    cols = child.table(table).columns
+    child.read.parquet(rows_dir).select(*cols).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
+def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str,
+                       work: str) -> dict[str, int]:
+    """Insert-only merge of accepted rows into a history table; returns the
+    rows inserted per file name."""
+    rows_dir, counts = stage_entering(spark, accepted, table, work)
+    if counts:
+        publish(spark, rows_dir, table)
     return counts
 
 

@@ -67,3 +67,9 @@ def load_zones(spark: SparkSession, uri: str, table: str = ZONES_TABLE) -> DataF
     every other text is kept exactly. Returns the table as read back.
     """
     return replace_table(read_csv_inferred(spark, uri), table)
+
+
+def load_green_snapshot_job(spark: SparkSession, source_dir: str,
+                            table: str = SNAPSHOT_TABLE) -> DataFrame:
+    """Full-refresh load of ``green_trips.parquet`` of a source folder."""
+    return load_trip_snapshot(spark, f"{source_dir.rstrip('/')}/green_trips.parquet", table)

@@ -453,3 +453,12 @@ def approx_distance_quantiles_job(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_daily_distinct_zone_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_daily_distinct_zone_pairs(snapshot(spark, source_dir))
+
+
+def export_snapshot_by_date_job(spark: SparkSession, source_dir: str,
+                                target: str | None = None) -> DataFrame:
+    """Export the snapshot split by pickup date (default target: a new work
+    folder under the checkpoint root)."""
+    from tripyard.session import new_work_dir
+    return export_by_pickup_date(snapshot(spark, source_dir),
+                                 target or new_work_dir(spark, "export-by-date"))

@@ -101,10 +101,20 @@ def read_feed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         schema = "filename string, line_number bigint, line string"
         return spark.createDataFrame([], schema)
-    raw = (spark.read.option("lineSep", "\n").text(list(paths))
-           .select(F.col("value").alias("line"),
-                   source_file_name(F.col("_metadata.file_path")).alias("filename"),
-                   F.monotonically_increasing_id().alias("_row")))
+    raw = spark.read.option("lineSep", "\n").text(list(paths))
+    return number_file_lines(raw.select("value", F.col("_metadata.file_path").alias("path")))
+
+
+def number_file_lines(raw: DataFrame) -> DataFrame:
+    """Data lines with their line numbers, from a text scan (``value``,
+    ``path``) of whole, unsplit files such as gzip files.
+
+    Each file is read in order by one task, so its rows get consecutive
+    increasing IDs; a row's line number is its offset from the file's first
+    row (the header, dropped). The per-file minimum is one row per file.
+    """
+    raw = raw.select(F.col("value").alias("line"), source_file_name(F.col("path")).alias("filename"),
+                     F.monotonically_increasing_id().alias("_row"))
     firsts = raw.groupBy("filename").agg(F.min("_row").alias("_first"))
     lines = (raw.join(F.broadcast(firsts), "filename")
              .select("filename", (F.col("_row") - F.col("_first")).alias("line_number"),
