@@ -101,3 +101,15 @@ def source_file_name(path: ColumnLike) -> Column:
     """Base name of a scanned file without a ``.gz`` suffix."""
     base = F.regexp_extract(_col(path), r"([^/]*)$", 1)
     return F.regexp_replace(base, r"[.]gz$", "")
+
+
+def file_order_key(filename: ColumnLike) -> Column:
+    """A whole number ordering monthly files by the month in their name.
+
+    ``yyyyMM`` in the high bits (files without a month sort last) and a hash
+    of the name in the low 32 bits, so files of one month are still told
+    apart. Being a number, it keeps ``min`` aggregates hash-based.
+    """
+    m = file_month(filename)
+    month = F.coalesce(F.regexp_replace(m, "-", "").cast("bigint"), F.lit(999999).cast("bigint"))
+    return month * F.lit(1 << 32) + F.xxhash64(_col(filename)).bitwiseAND(F.lit(0xFFFFFFFF))

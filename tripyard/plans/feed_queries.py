@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.text import file_month
+from tripyard.functions.text import file_month, file_order_key
 from tripyard.operators.feed import accepted_rows, malformed_lines
 from tripyard.plans.history import parse_service_lines, service_lines
-from tripyard.plans.sources import feed_table
 from tripyard.schemas import SERVICES, layout_for
-from tripyard.sources.files import feed_lines_from_table
 
 
-def parsed_by_service(lines: DataFrame) -> dict[str, DataFrame]:
-    """Parsed, validated and fingerprinted lines per service."""
+def parsed_by_service(lines) -> dict[str, DataFrame]:
+    """Parsed, validated and fingerprinted lines per service; ``lines`` is a
+    frame of raw lines or an already parsed mapping of service to frame."""
+    if isinstance(lines, dict):
+        return lines
     return {s: parse_service_lines(service_lines(lines, s), layout_for(s)) for s in SERVICES}
 
 
@@ -37,7 +38,7 @@ def feed_row_fingerprints(lines: DataFrame) -> DataFrame:
 
 
 def _first_key():
-    return F.struct(file_month(F.col("filename")).alias("m"), F.col("filename").alias("f"))
+    return file_order_key(F.col("filename"))
 
 
 def file_load_reconciliation(lines: DataFrame) -> DataFrame:
@@ -141,39 +142,35 @@ def approx_distinct_ids_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFra
     return out[0].unionByName(out[1])
 
 
-def numbered_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed feed lines with their line numbers within each file."""
-    return feed_lines_from_table(feed_table(spark, source_dir))
-
-
-def unnumbered_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed feed lines for checks that do not report line numbers."""
-    return feed_table(spark, source_dir).select("filename", "line")
+def parsed_feed(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The source folder's feed, parsed once and reused across queries."""
+    from tripyard.plans.feed_batch import feed_batch
+    return feed_batch(spark, source_dir)
 
 
 def validate_feed_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validate_feed_files(numbered_feed(spark, source_dir))
+    return validate_feed_files(parsed_feed(spark, source_dir))
 
 
 def feed_row_fingerprints_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed_row_fingerprints(numbered_feed(spark, source_dir))
+    return feed_row_fingerprints(parsed_feed(spark, source_dir))
 
 
 def file_load_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return file_load_reconciliation(unnumbered_feed(spark, source_dir))
+    return file_load_reconciliation(parsed_feed(spark, source_dir))
 
 
 def late_rows_by_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_rows_by_file(unnumbered_feed(spark, source_dir))
+    return late_rows_by_file(parsed_feed(spark, source_dir))
 
 
 def fingerprint_collisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fingerprint_collisions(unnumbered_feed(spark, source_dir))
+    return fingerprint_collisions(parsed_feed(spark, source_dir))
 
 
 def duplicate_rows_within_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_rows_within_file(unnumbered_feed(spark, source_dir))
+    return duplicate_rows_within_file(parsed_feed(spark, source_dir))
 
 
 def approx_distinct_ids_per_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_distinct_ids_per_file(unnumbered_feed(spark, source_dir))
+    return approx_distinct_ids_per_file(parsed_feed(spark, source_dir))

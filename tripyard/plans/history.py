@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.functions.text import file_month
+from tripyard.functions.text import file_order_key
 from tripyard.operators.feed import (accepted_rows, file_status, malformed_lines,
                                      parse_feed_lines, with_fingerprint)
 from tripyard.schemas import DEFAULT_MONTHS, SERVICES, FeedLayout, layout_for
@@ -67,13 +67,11 @@ def entering_rows(batch: DataFrame, prior_ids: DataFrame | None = None) -> DataF
     its file is the earliest file of the batch, by month, holding that ID;
     every copy in that file enters. Repeats are kept as a bag.
     """
-    first_key = F.struct(file_month(F.col("filename")).alias("m"), F.col("filename").alias("f"))
-    keyed = batch.withColumn("_first", first_key)
+    keyed = batch.withColumn("_first", file_order_key(F.col("filename")))
     cand = keyed.select("unique_row_id", "_first", F.lit(False).alias("_seen"))
     if prior_ids is not None:
-        key_type = keyed.schema["_first"].dataType
         cand = cand.unionByName(prior_ids.select(
-            "unique_row_id", F.lit(None).cast(key_type).alias("_first"),
+            "unique_row_id", F.lit(None).cast("bigint").alias("_first"),
             F.lit(True).alias("_seen")))
     winners = (cand.groupBy("unique_row_id")
                .agg(F.min("_first").alias("_first"), F.max("_seen").alias("_seen"))
@@ -88,7 +86,12 @@ def history_from_lines(lines: DataFrame, service: str) -> DataFrame:
     earliest file per fingerprint), for analysis straight from raw lines.
     """
     layout = layout_for(service)
-    parsed = parse_service_lines(service_lines(lines, service), layout)
+    return history_from_parsed(parse_service_lines(service_lines(lines, service), layout), service)
+
+
+def history_from_parsed(parsed: DataFrame, service: str) -> DataFrame:
+    """``history_from_lines`` for lines already parsed and fingerprinted."""
+    layout = layout_for(service)
     return entering_rows(accepted_rows(parsed)).select(*layout.table_columns)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.text import file_month
 from tripyard.operators.relational import with_zone_attributes
-from tripyard.plans.history import history_from_lines
-from tripyard.plans.sources import feed_table, zones
+from tripyard.plans.history import history_from_parsed
+from tripyard.plans.sources import zones
 from tripyard.schemas import SERVICES, layout_for
 
 History = Mapping[str, DataFrame]
@@ -28,9 +28,10 @@ COMMON = ("unique_row_id", "filename", "VendorID", "passenger_count", "trip_dist
 
 
 def history_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The history a backfill of the whole feed gives, per service (lazy)."""
-    lines = feed_table(spark, source_dir)
-    return {s: history_from_lines(lines, s) for s in SERVICES}
+    """The history a backfill of the whole feed gives, per service, derived
+    from the parsed feed (materialized once, see ``plans.feed_batch``)."""
+    from tripyard.plans.feed_batch import feed_batch
+    return {s: history_from_parsed(df, s) for s, df in feed_batch(spark, source_dir).items()}
 
 
 def stored_history(spark: SparkSession, history_db: str = "nyc_taxi") -> dict[str, DataFrame]:

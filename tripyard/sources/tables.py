@@ -31,26 +31,31 @@ def ensure_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
 
 
+def database_location(spark: SparkSession, name: str) -> str:
+    """Folder of the database holding table ``name``."""
+    db = name.rpartition(".")[0] or spark.catalog.currentDatabase()
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/")
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Full refresh: the table afterwards holds exactly the frame's rows.
 
-    The rows are written to a new table first; only after that write has
-    succeeded is the old table dropped and the new one renamed into place.
-    A failing query (a lossy cast, a lost job) leaves the old table as it
-    was. All columns are nullable, as in the source.
+    The rows are written to a new, uniquely named folder beside the
+    database's tables; only after that write has succeeded is the table
+    re-pointed at it (drop and create, metadata only). A failing query (a
+    lossy cast, a lost job) leaves the old table as it was, and a reader
+    never sees a half-written table. All columns are nullable. The folder
+    of the previous version is kept, as a rollback point for the operator.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    db, _, short = name.rpartition(".")
-    incoming = f"{db + '.' if db else ''}{short}__incoming_{uuid.uuid4().hex[:12]}"
+    short = name.rpartition(".")[2]
+    folder = f"{database_location(spark, name)}/{short}__v{uuid.uuid4().hex[:16]}"
     nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-    try:
-        df.to(nullable).write.format("parquet").saveAsTable(incoming)
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(incoming)}")
-        raise
+    df.to(nullable).write.mode("errorifexists").parquet(folder)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nullable.fields)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"ALTER TABLE {_quote(incoming)} RENAME TO {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet LOCATION '{folder}'")
     return spark.table(name)
 
 
