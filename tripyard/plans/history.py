@@ -147,6 +147,19 @@ def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str,
     return counts
 
 
+def merge_insert_only(source: DataFrame, table: str) -> dict[str, int]:
+    """MERGE with only a not-matched branch: append the rows of ``source``
+    whose ``unique_row_id`` the table does not hold (all copies, if the
+    source holds an ID several times, from its earliest file); never update
+    or delete. Returns rows inserted per file name."""
+    spark = source.sparkSession
+    work = new_work_dir(spark, "merge")
+    try:
+        return merge_into_history(spark, source, table, work)
+    finally:
+        remove_own_dir(spark, work)
+
+
 def _report_rows(service: str, requested: Sequence[str], status: dict,
                  inserted: dict[str, int]) -> list[tuple]:
     rows = []

@@ -10,12 +10,7 @@ from pyspark.sql import types as T
 
 from tripyard.functions.casts import infer_text_types, null_missing_tokens
 from tripyard.functions.text import source_file_name
-from tripyard.schemas import FeedLayout, MISSING_TOKENS, layout_for
-
-# Field separator outside double quotes: a comma followed by an even number
-# of quote characters up to the end of the line.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
+from tripyard.schemas import MISSING_TOKENS, layout_for
 
 def read_parquet(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
     """All rows and columns of one or more Parquet files or folders."""
@@ -122,11 +117,6 @@ def number_file_lines(raw: DataFrame) -> DataFrame:
     return lines.where(F.col("line_number") > 0)
 
 
-def feed_service(filename_col: str = "filename"):
-    """The service a monthly file belongs to: the text before ``_tripdata_``."""
-    return F.regexp_extract(F.col(filename_col), r"^([^_/]*)_tripdata_", 1)
-
-
 def ordinal_within_group(df: DataFrame, group: str, order: str, out: str,
                          block: int = 1 << 20) -> DataFrame:
     """Number rows 1, 2, ... within each group in ``order`` (unique per group).
@@ -156,8 +146,3 @@ def feed_lines_from_table(lines: DataFrame) -> DataFrame:
     """
     return ordinal_within_group(lines.select("line_id", "filename", "line"),
                                 "filename", "line_id", "line_number").drop("line_id")
-
-
-def layout_of_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
-    """The lines of one service's files."""
-    return lines.where(feed_service() == layout.service)
