@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and stream progress go there, so that every executor
-    of a cluster reads the same files and a lost executor loses nothing.
+    of a cluster reads the same files and a lost executor loses nothing. Only
+    a session whose executors run inside its own process may leave it unset;
+    it then gets a fresh temporary folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jdir.get() if jdir.isDefined() else None
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
+        d = tempfile.mkdtemp(prefix="tripyard-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
