@@ -37,7 +37,8 @@ LEAST = 2.0**-23
 FILTER_BITS = 1 << 28
 PROBES = 3
 PAIR_WEIGHT = 0.5
-GRAMS_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 21
+SCORED_AT_ONCE = 1 << 19
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TURN = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -123,13 +124,13 @@ class CorpusModel:
         return np.where(self.words[at] == words, self.counts[at], 0)
 
 
-def _hashed_texts(column: pa.Array) -> Iterator[list[np.ndarray]]:
-    """Token hashes of the texts, in runs of about ``GRAMS_AT_ONCE``."""
+def _hashed_texts(column: pa.Array, at_once: int) -> Iterator[list[np.ndarray]]:
+    """Token hashes of the texts, in runs of about ``at_once`` tokens."""
     run, size = [], 0
     for text in text_bytes(column):
         run.append(word_hashes(tokens(text)))
         size += len(run[-1])
-        if size >= GRAMS_AT_ONCE:
+        if size >= at_once:
             yield run
             run, size = [], 0
     if run:
@@ -138,7 +139,7 @@ def _hashed_texts(column: pa.Array) -> Iterator[list[np.ndarray]]:
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in _hashed_texts(batch.column("text")):
+        for run in _hashed_texts(batch.column("text"), COUNTED_AT_ONCE):
             for length, grams in ((1, run), (2, map(pair_hashes, run))):
                 found, n = np.unique(np.concatenate(list(grams)), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -191,7 +192,7 @@ def _scored(model_of) -> object:
         model = model_of.value
         for batch in batches:
             at = 0
-            for run in _hashed_texts(batch.column("text")):
+            for run in _hashed_texts(batch.column("text"), SCORED_AT_ONCE):
                 starts = np.cumsum([0, *map(len, run)])
                 words, inverse = np.unique(np.concatenate([end, *run]), return_inverse=True)
                 single, count = model.level(words)[inverse], model.exact_counts(words)[inverse]
