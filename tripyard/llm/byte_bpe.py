@@ -70,7 +70,7 @@ def encode_text(vocab: Vocabulary, text: str) -> np.ndarray:
     return np.frombuffer(_splitter(vocab).value(text), np.int32)
 
 
-def encode(vocab: Vocabulary, text: Column) -> Column:
+def encode(vocab: Vocabulary, text: Column | str) -> Column:
     """Token ids of a text column. NULL is encoded as an empty text."""
 
     @F.arrow_udf("array<int>")
@@ -87,7 +87,7 @@ def _id_lists(ids: pa.Array) -> Iterator[list[int]]:
         yield x.as_py() or []
 
 
-def decode(vocab: Vocabulary, ids: Column) -> Column:
+def decode(vocab: Vocabulary, ids: Column | str) -> Column:
     """The bytes that token ids stand for; UTF-8 if they were made from text."""
 
     @F.arrow_udf("binary")
@@ -98,7 +98,7 @@ def decode(vocab: Vocabulary, ids: Column) -> Column:
     return decoded(ids)
 
 
-def character_spans(vocab: Vocabulary, ids: Column) -> Column:
+def character_spans(vocab: Vocabulary, ids: Column | str) -> Column:
     """First and last-but-one character of every token, as [start, end). A
     character that is split over tokens belongs to each of them."""
 

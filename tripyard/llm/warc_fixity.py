@@ -60,8 +60,11 @@ def record_hashes(spark: SparkSession, path: str, file_key: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "split", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
     within = Window.partitionBy("file", "split").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return hashed.withColumn("offset", F.coalesce(F.sum(width).over(within), F.lit(0))).join(
-        splits, ["file", "split"]).select("file", (F.col("offset") + F.col("start")).alias("offset"), "length", "digest")
+    placed = hashed.withColumn("offset", F.coalesce(F.sum(width).over(within), F.lit(0))).join(
+        splits, ["file", "split"]).withColumn("offset", F.col("offset") + F.col("start"))
+    # all but a file's first record were cut within their own first line
+    cut = F.when(F.col("offset") > 0, len("WARC/1.")).otherwise(0)
+    return placed.select("file", (F.col("offset") - cut).alias("offset"), (F.col("length") + cut).alias("length"), "digest")
 
 
 def _parents(children: DataFrame, place: str, span: int) -> DataFrame:
