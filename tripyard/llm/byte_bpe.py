@@ -71,7 +71,11 @@ def encode_text(vocab: Vocabulary, text: str) -> np.ndarray:
 
 
 def encode(vocab: Vocabulary, text: Column | str) -> Column:
-    """Token ids of a text column. NULL is encoded as an empty text."""
+    """Token ids of a text column. NULL is encoded as an empty text.
+
+    Declared non-deterministic, which it isn't, because Spark would otherwise
+    encode again for each later use of the column.
+    """
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
@@ -79,7 +83,7 @@ def encode(vocab: Vocabulary, text: Column | str) -> Column:
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def _id_lists(ids: pa.Array) -> Iterator[list[int]]:
