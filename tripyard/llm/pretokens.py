@@ -24,7 +24,7 @@ import regex
 
 # Published split pattern of the vocabularies: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 120_000
 _LAST_COMPARED = 0x32400  # no character is assigned beyond, but for tags and private use
 _TOUCHING = re.compile(r"\s\s")
 _MATCHES = regex.compile(PATTERN)
