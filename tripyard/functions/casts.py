@@ -13,19 +13,25 @@ from tripyard.schemas import MISSING_TOKENS
 _FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
 
 
+def _decimal_text(c: Column) -> Column:
+    """Text as an exact decimal, so that long IDs keep every digit; the text
+    ``nan`` is NULL."""
+    return F.when(F.lower(F.trim(c)) != "nan", c).cast("decimal(38,10)")
+
+
 def _whole_number(df: DataFrame, name: str) -> Column:
     """The column as bigint; NaN gives NULL and a fraction fails the query."""
     c = F.col(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         c = F.when(F.isnan(c), F.lit(None)).otherwise(c)
-    if isinstance(dtype, _FRACTIONAL):
+    if isinstance(dtype, T.StringType):
+        c = _decimal_text(c)
+    if isinstance(dtype, (*_FRACTIONAL, T.StringType)):
         lossy = c.isNotNull() & (c != F.floor(c))
         return (F.when(lossy, F.raise_error(F.concat(
             F.lit(f"lossy cast of {name} to a whole number: "), c.cast("string"))))
             .otherwise(c.cast("bigint"))).cast("bigint")
-    if isinstance(dtype, T.StringType):
-        return c.cast("double").cast("bigint")
     return c.cast("bigint")
 
 
@@ -33,9 +39,12 @@ def lossy_cast_count(df: DataFrame, types: Mapping[str, str]) -> Column:
     """Expression counting rows with a fraction in a whole-number column."""
     checks = []
     for name, target in types.items():
-        if target in ("bigint", "code") and isinstance(df.schema[name].dataType, _FRACTIONAL):
+        dtype = df.schema[name].dataType
+        if target in ("bigint", "code") and isinstance(dtype, (*_FRACTIONAL, T.StringType)):
             c = F.col(name)
-            if not isinstance(df.schema[name].dataType, T.DecimalType):
+            if isinstance(dtype, T.StringType):
+                c = _decimal_text(c)
+            elif not isinstance(dtype, T.DecimalType):
                 c = F.when(F.isnan(c), F.lit(None)).otherwise(c)
             checks.append(c.isNotNull() & (c != F.floor(c)))
     if not checks:

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from tripyard.functions.text import row_fingerprint
 from tripyard.schemas import FeedLayout
 
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field is quoted if a quote opens it and the matching one ends it; quotes
+# inside are doubled. Any other quote is an ordinary character. The quantifiers
+# never step back, so long fields need no deep recursion.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = f"(?>{_QUOTED}(?=,|$)|[^,]*+)"
 
 # Value patterns per column type (unquoted text of a field).
 _VALUE = {
@@ -28,7 +32,7 @@ _VALUE = {
 def _field_pattern(kind: str) -> str:
     """Raw-field pattern: a value, optionally quoted, or empty, or ``""``."""
     if kind == "string":
-        return r'(?:"(?:[^"]|"")*"|[^,"]*)'
+        return _FIELD
     v = _VALUE[kind]
     return f'(?:{v}|"{v}"|"")?'
 
@@ -39,14 +43,14 @@ def line_pattern(kinds: list[str]) -> str:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line; commas inside double quotes do not split."""
+    """Fields of a CSV line; commas inside a quoted field do not split."""
     return (F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
-            .otherwise(F.split(line, _COMMA_OUTSIDE_QUOTES, -1)))
+            .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))))
 
 
 def _unquote(raw: Column) -> Column:
     """Text of a raw field of a line with quotes: empty is NULL, ``""`` is ''."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    quoted = raw.rlike(f"^{_QUOTED}$")
     inner = F.regexp_replace(F.substr(raw, F.lit(2), F.length(raw) - 2), '""', '"')
     return F.when(raw == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(raw)
 

@@ -3,33 +3,35 @@
 Parsing, validating and fingerprinting raw lines is the expensive step of
 every feed and history query, and each query would otherwise run it several
 times (file rejection, earliest-file aggregate, semi-join). The parsed lines
-are written once, as Parquet partitioned by service, to a folder under the
-checkpoint root whose name is derived from the source table's path, size and
-modification time; later queries read only the columns they need. The
-folder is complete only once its marker file exists.
+are written once per session, as Parquet partitioned by service, to a fresh
+folder under the checkpoint root; later queries of the session read only the
+columns they need. A parse is used again only while the source's files are the
+same, by path, size and modification time.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.plans.history import parse_service_lines, service_lines
 from tripyard.plans.sources import feed_table, table_path
 from tripyard.schemas import SERVICES, layout_for
-from tripyard.session import checkpoint_root
+from tripyard.session import new_work_dir
 from tripyard.sources.files import feed_lines_from_table
 
-_MARKER = "_TRIPYARD_COMPLETE"
+_PARSED: dict[tuple[str, frozenset], str] = {}
 
 
-def _fs_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p, jvm
+def source_files(spark: SparkSession, path: str) -> frozenset:
+    """Path, size and modification time of every file at or below ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = set()
+    while files.hasNext():
+        f = files.next()
+        found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return frozenset(found)
 
 
 def parse_all_services(lines: DataFrame) -> DataFrame:
@@ -42,19 +44,13 @@ def parse_all_services(lines: DataFrame) -> DataFrame:
 
 def feed_batch(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Parsed, numbered and fingerprinted feed lines per service."""
-    src = table_path(source_dir, "trip_feed")
-    fs, p, jvm = _fs_status(spark, src)
-    st = fs.getFileStatus(p)
-    stamp = f"{fs.makeQualified(p).toString()}|{st.getLen()}|{st.getModificationTime()}"
-    key = hashlib.sha1(stamp.encode()).hexdigest()[:20]
-    root = f"{checkpoint_root(spark)}/tripyard-feed-batch-{key}"
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{_MARKER}")
-    if not fs.exists(marker):
+    key = (spark.sparkContext.applicationId, source_files(spark, table_path(source_dir, "trip_feed")))
+    if key not in _PARSED:
+        root = new_work_dir(spark, "feed-batch")
         lines = feed_lines_from_table(feed_table(spark, source_dir))
-        (parse_all_services(lines).write.mode("overwrite").partitionBy("service")
-         .parquet(f"{root}/data"))
-        fs.create(marker, True).close()
-    data = spark.read.parquet(f"{root}/data")
+        parse_all_services(lines).write.partitionBy("service").parquet(root)
+        _PARSED[key] = root
+    data = spark.read.parquet(_PARSED[key])
     out = {}
     for s in SERVICES:
         layout = layout_for(s)

@@ -119,9 +119,8 @@ def top_pickup_zone_by_month(history: History, zone_lookup: DataFrame) -> DataFr
     sums = (unified(history).groupBy("service", "file_month", "PULocationID")
             .agg(F.sum("total_amount").alias("total_amount"))
             .where(F.col("total_amount").isNotNull()))
-    best = sums.groupBy("service", "file_month").agg(F.max("total_amount").alias("_best"))
-    top = (sums.join(best, ["service", "file_month"])
-           .where(F.col("total_amount") == F.col("_best")).drop("_best"))
+    place = F.rank().over(Window.partitionBy("service", "file_month").orderBy(F.desc("total_amount")))
+    top = sums.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
     return (with_zone_attributes(top, zone_lookup, "PULocationID", key_is_text=True)
             .select("service", "file_month", "PULocationID", "zone", "total_amount"))
 
@@ -142,10 +141,8 @@ def history_tip_leaders(history: History) -> DataFrame:
     sums = (unified(history).groupBy("service", "PULocationID", "DOLocationID")
             .agg(F.sum("tip_amount").alias("tip_amount"))
             .where(F.col("tip_amount").isNotNull()))
-    best = sums.groupBy(F.col("service").alias("_s"), F.col("PULocationID").alias("_pu")).agg(
-        F.max("tip_amount").alias("_best"))
-    cond = (F.col("service") == F.col("_s")) & F.col("PULocationID").eqNullSafe(F.col("_pu"))
-    return (sums.join(best, cond).where(F.col("tip_amount") == F.col("_best"))
+    place = F.rank().over(Window.partitionBy("service", "PULocationID").orderBy(F.desc("tip_amount")))
+    return (sums.withColumn("_place", place).where(F.col("_place") == 1)
             .select("service", "PULocationID", "DOLocationID", "tip_amount"))
 
 

@@ -112,7 +112,7 @@ def zone_lookup_quality(zone_lookup: DataFrame) -> DataFrame:
     per_id = zone_lookup.groupBy("LocationID").agg(
         F.count(F.lit(1)).alias("rows"), F.min("Zone").alias("zone"),
         F.count_if(F.col("Zone").isNull()).alias("_missing"),
-        F.count_if(F.col("Zone") != F.trim(F.col("Zone"))).alias("_padded"))
+        F.count_if(F.col("Zone").rlike(r"(?U)^\s|\s$")).alias("_padded"))
     name_ids = (zone_lookup.where(F.col("Zone").isNotNull()).groupBy("Zone")
                 .agg(F.count_distinct("LocationID").alias("_ids")).where(F.col("_ids") > 1))
     shared = (zone_lookup.join(name_ids, "Zone", "left_semi").select("LocationID").distinct()

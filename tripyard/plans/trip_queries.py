@@ -243,8 +243,9 @@ def duration_seconds(pickup=PICKUP, dropoff=DROPOFF):
     Computed on the zone-less wall-clock values, so no session time zone or
     daylight-saving change enters the difference.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col(pickup), F.col(dropoff))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    span = F.col(dropoff).cast("timestamp_ntz") - F.col(pickup).cast("timestamp_ntz")
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return F.floor(sum(F.extract(F.lit(part), span) * seconds for part, seconds in parts.items())).cast("bigint")
 
 
 def trip_duration_stats(trips: DataFrame) -> DataFrame:

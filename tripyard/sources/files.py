@@ -30,7 +30,7 @@ def read_csv_inferred(spark: SparkSession, uri: str,
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("nullValue", "\u0001").option("emptyValue", "")
+          .option("nullValue", "\u0001").option("emptyValue", "").option("escape", '"')
           .option("multiLine", False).csv(uri))
     df = null_missing_tokens(df, tokens=tokens)
     return infer_text_types(df)
@@ -48,7 +48,7 @@ def read_csv_typed(spark: SparkSession, uri: str | Sequence[str], schema: T.Stru
     paths = [uri] if isinstance(uri, str) else list(uri)
     return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
             .option("enforceSchema", True).option("nullValue", "\u0001")
-            .option("emptyValue", "").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("emptyValue", "").option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .csv(paths))
 
 
