@@ -79,7 +79,8 @@ def encode(vocab: Vocabulary, text: Column | str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [encode_text(vocab, t.as_py() or "") for t in texts]
+        value = _splitter(vocab).value
+        found = [np.frombuffer(value(t.as_py() or ""), np.int32) for t in texts]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 

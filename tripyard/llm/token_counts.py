@@ -67,7 +67,8 @@ def token_count(rules: CountingRules, text: Column) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([count_text(rules, t.as_py() or "") for t in texts], pa.int64())
+        value = _splitter(rules).value
+        return pa.array([value(t.as_py() or "") for t in texts], pa.int64())
 
     return counted(text)
 
