@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +89,11 @@ def encode(vocab: Vocabulary, text: Column | str) -> Column:
 
 
 def _id_lists(ids: pa.Array) -> Iterator[list[int]]:
-    for x in ids:
-        yield x.as_py() or []
+    ids = ids.fill_null([])
+    ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
+    flat = np.asarray(ids.flatten())
+    for a, b in zip(ends[:-1], ends[1:]):
+        yield flat[a:b].tolist()
 
 
 def decode(vocab: Vocabulary, ids: Column | str) -> Column:
