@@ -118,6 +118,7 @@ class TextSplitter:
         self.ascii_alike = not any(map(str.isascii, vocab.unlike))
         self.of_ids, self.joined, self.known = of_ids, joined, known or {}
         self.words = _Remembered(self._word, KNOWN_WORDS)
+        self.others = _Remembered(self._token, KNOWN_WORDS // 8)
 
     def _token(self, token: str):
         """One match of the split pattern."""
@@ -131,8 +132,12 @@ class TextSplitter:
         """A word with the blank before it."""
         return self._token(" " + word) if word.isalpha() else self._merged(" " + word)
 
+    def _match(self, match: str):
+        """One match of the split pattern, remembered."""
+        return self.words[match[1:]] if match[0] == " " and match[1:].isalpha() else self.others[match]
+
     def _merged(self, text: str):
-        return self.joined(map(self._token, _MATCHES.findall(text)))
+        return self.joined(map(self._match, _MATCHES.findall(text)))
 
     def value(self, text: str):
         """The value of a whole text."""
