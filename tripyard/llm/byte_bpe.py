@@ -15,6 +15,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,10 @@ def encode(vocab: Vocabulary, text: Column | str) -> Column:
     return ids.asNondeterministic()(text)
 
 
+def _decoded(tokens: list[bytes], ids: list[int]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
+
+
 def _id_lists(ids: pa.Array) -> Iterator[list[int]]:
     ids = ids.fill_null([])
     ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
@@ -102,7 +107,7 @@ def decode(vocab: Vocabulary, ids: Column | str) -> Column:
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         tokens = _token_bytes(vocab.definition)
-        return pa.array([b"".join(map(tokens.__getitem__, x)) for x in _id_lists(lists)], pa.binary())
+        return pa.array([_decoded(tokens, x) for x in _id_lists(lists)], pa.binary())
 
     return decoded(ids)
 
@@ -133,13 +138,27 @@ def encoded_documents(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 def token_digests(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Per document the number of tokens and digests of the ids and of the
-    text that they decode to. Repeated rows get a row each."""
-    ids = docs.select("doc_id", encode(vocab, F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(vocab, F.col("ids")).alias("decoded"))
-    return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    text that they decode to. Repeated rows get a row each.
+
+    One function encodes a text and decodes its ids, so that a task needs one
+    Python process and no ids leave it.
+    """
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        tokens = _token_bytes(vocab.definition)
+        found = []
+        for text in texts:
+            ids = encode_text(vocab, text.as_py() or "").tolist()
+            found.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                          sha256(_decoded(tokens, ids)).hexdigest()))
+        n, of_ids, of_text = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(n, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    found = docs.select("doc_id", digests.asNondeterministic()(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.*")
 
 
 def rank_file_vocabulary(folder: str | None = None) -> Vocabulary:
