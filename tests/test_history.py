@@ -117,6 +117,28 @@ def test_staging_holds_only_the_current_file(spark, tmp_dir):
     assert spark.table("hist_g.green_tripdata").count() == 0
 
 
+def test_stopped_publish_loses_no_rows(spark, tmp_dir, monkeypatch):
+    db, name = "hist_stopped", "yellow_tripdata_2021-01.csv"
+    write_month(tmp_dir, "yellow", "2021-01", [y(), y(vendor="2")])
+    H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db)
+    old = history_rows(spark, db)
+    write_month(tmp_dir, "yellow", "2021-01", [y(), y(vendor="3"), y(vendor="3")])
+
+    def half_way(spark, rows_dir, table):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (filename='{name}')")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(H, "overwrite_files", half_way)
+        with pytest.raises(RuntimeError):
+            H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db)
+    assert history_rows(spark, db) == []
+    for _ in range(2):
+        H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db)
+        rows = history_rows(spark, db)
+        assert len(rows) == 4 and set(old) < set(rows)
+
+
 def test_file_report(spark, tmp_dir):
     lines = [y(), y(pax="xx")]
     path = write_month(tmp_dir, "yellow", "2021-01", lines)

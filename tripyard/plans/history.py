@@ -22,7 +22,11 @@ The whole run of a service is one set-based plan, not a loop over files:
    ``filename`` values, each file's rows appear whole or not at all, and the
    job's staging folder is private to the job, so a stopped run leaves
    nothing that a later run could pick up. A restart recomputes from the
-   stored fingerprints and converges on the same history.
+   stored fingerprints and converges on the same history. The rows to publish
+   lie beside the table until they are in it; a publish that was stopped is
+   finished by the next run, before that reads the history.
+
+One run at a time may write to a history table.
 """
 
 from __future__ import annotations
@@ -39,7 +43,9 @@ from tripyard.operators.feed import (accepted_rows, file_status, malformed_lines
 from tripyard.schemas import DEFAULT_MONTHS, SERVICES, FeedLayout, layout_for
 from tripyard.session import dynamic_overwrite_session, new_work_dir, remove_own_dir
 from tripyard.sources.files import existing_paths, monthly_paths, read_feed_lines
-from tripyard.sources.tables import ensure_table, truncate_table
+from tripyard.sources.tables import database_location, ensure_table, truncate_table
+
+READY, DONE = "_READY", "_DONE"  # marks in folders of rows to publish
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("service", T.StringType()),
@@ -97,15 +103,22 @@ def history_from_parsed(parsed: DataFrame, service: str) -> DataFrame:
 
 def ensure_history_tables(spark: SparkSession, layout: FeedLayout, history_db: str,
                           staging_db: str | None = None) -> None:
-    """Create the databases and the service's history (and staging) tables."""
+    """Create the databases and the service's history (and staging) tables;
+    finish what a stopped run was publishing."""
     ensure_table(spark, layout.history_table(history_db), layout.table_schema, ["filename"])
+    finish_publishing(spark, layout.history_table(history_db))
     if staging_db is not None:
         ensure_table(spark, layout.staging_table(staging_db), layout.table_schema)
 
 
-def stage_entering(spark: SparkSession, accepted: DataFrame, table: str,
-                   work: str) -> tuple[str, dict[str, int]]:
-    """Write the rows that enter ``table`` to ``work``; count them per file.
+def _publish_root(spark: SparkSession, table: str) -> str:
+    return f"{database_location(spark, table)}/{table.rpartition('.')[2]}__publishing"
+
+
+def stage_entering(spark: SparkSession, accepted: DataFrame,
+                   table: str) -> tuple[str, dict[str, int]]:
+    """Write the rows that enter ``table`` to a folder beside it; count them
+    per file.
 
     The entering rows are materialized because Spark does not overwrite a
     table that the same query reads. A partition that already holds rows (a
@@ -113,7 +126,7 @@ def stage_entering(spark: SparkSession, accepted: DataFrame, table: str,
     so publishing it loses nothing.
     """
     history = spark.table(table)
-    new_dir = f"{work}/entering"
+    new_dir = new_work_dir(spark, "entering", _publish_root(spark, table))
     (entering_rows(accepted, history.select("unique_row_id"))
      .select(*history.columns).write.mode("overwrite").parquet(new_dir))
     entering = spark.read.parquet(new_dir)
@@ -128,7 +141,36 @@ def stage_entering(spark: SparkSession, accepted: DataFrame, table: str,
     return new_dir, counts
 
 
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
 def publish(spark: SparkSession, rows_dir: str, table: str) -> None:
+    """Put staged rows into the table, then remove the staged copy.
+
+    Overwriting deletes a partition's old files before the new ones take their
+    place. The staged copy holds both old and new rows, so it is marked as
+    ready first and stays where it is if anything fails.
+    """
+    _mark(spark, rows_dir, READY)
+    overwrite_files(spark, rows_dir, table)
+    remove_own_dir(spark, rows_dir)
+
+
+def finish_publishing(spark: SparkSession, table: str) -> None:
+    """Publish what a stopped run had ready. Its folder is marked as done and
+    left for the operator to delete."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_publish_root(spark, table))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath().toString() for s in fs.listStatus(root)] if fs.exists(root) else []
+    for folder in folders:
+        if existing_paths(spark, [f"{folder}/{READY}"]) and not existing_paths(spark, [f"{folder}/{DONE}"]):
+            overwrite_files(spark, folder, table)
+            _mark(spark, folder, DONE)
+
+
+def overwrite_files(spark: SparkSession, rows_dir: str, table: str) -> None:
     """Dynamic-partition INSERT OVERWRITE of the rows stored in ``rows_dir``:
     only the file partitions present there are replaced, each whole."""
     child = dynamic_overwrite_session(spark)
@@ -137,13 +179,14 @@ def publish(spark: SparkSession, rows_dir: str, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str,
-                       work: str) -> dict[str, int]:
+def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str) -> dict[str, int]:
     """Insert-only merge of accepted rows into a history table; returns the
     rows inserted per file name."""
-    rows_dir, counts = stage_entering(spark, accepted, table, work)
+    rows_dir, counts = stage_entering(spark, accepted, table)
     if counts:
         publish(spark, rows_dir, table)
+    else:
+        remove_own_dir(spark, rows_dir)
     return counts
 
 
@@ -153,11 +196,8 @@ def merge_insert_only(source: DataFrame, table: str) -> dict[str, int]:
     source holds an ID several times, from its earliest file); never update
     or delete. Returns rows inserted per file name."""
     spark = source.sparkSession
-    work = new_work_dir(spark, "merge")
-    try:
-        return merge_into_history(spark, source, table, work)
-    finally:
-        remove_own_dir(spark, work)
+    finish_publishing(spark, table)
+    return merge_into_history(spark, source, table)
 
 
 def _report_rows(service: str, requested: Sequence[str], status: dict,
@@ -208,7 +248,7 @@ def backfill(spark: SparkSession, root: str, services: Iterable[str] = SERVICES,
             if accepted_files:
                 accepted = batch.where(F.col("filename").isin(accepted_files)).drop(
                     "reason", "bad_column", "line_number")
-                inserted = merge_into_history(spark, accepted, table, work)
+                inserted = merge_into_history(spark, accepted, table)
             out += _report_rows(service, requested, status, inserted)
         finally:
             remove_own_dir(spark, work)
@@ -258,11 +298,7 @@ def load_month(spark: SparkSession, root: str, service: str, month: str,
     layout = layout_for(service)
     staged = stage_month_file(spark, root, service, month, staging_db, history_db)
     table = layout.history_table(history_db)
-    work = new_work_dir(spark, f"merge-{service}")
-    try:
-        merge_into_history(spark, staged, table, work)
-    finally:
-        remove_own_dir(spark, work)
+    merge_into_history(spark, staged, table)
     return spark.table(table).select(*layout.table_columns)
 
 

@@ -51,16 +51,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for this run."""
-    return f"{checkpoint_root(spark)}/tripyard-{purpose}-{uuid.uuid4().hex[:16]}"
+_OWN_DIRS: set[str] = set()
+
+
+def new_work_dir(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A fresh, unique folder for this run, under ``parent`` or else the
+    checkpoint root."""
+    path = f"{parent or checkpoint_root(spark)}/tripyard-{purpose}-{uuid.uuid4().hex[:16]}"
+    _OWN_DIRS.add(path)
+    return path
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created under the checkpoint root."""
-    root = checkpoint_root(spark)
-    if not path.startswith(root + "/tripyard-"):
-        raise ValueError(f"refusing to delete {path}: not a work folder of this library")
+    """Delete a folder that ``new_work_dir`` named in this run."""
+    if path not in _OWN_DIRS:
+        raise ValueError(f"refusing to delete {path}: not a work folder of this run")
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

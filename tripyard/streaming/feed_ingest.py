@@ -5,7 +5,8 @@ one micro-batch; Spark's source log makes sure a file is never handed over
 again, also after a restart from the checkpoint. Each micro-batch runs the
 backfill rules on its files: validate (a file with a malformed line is
 rejected whole), fingerprint, keep the rows of the earliest file per
-fingerprint that the history does not hold yet, and publish them.
+fingerprint that the history does not hold yet, and publish them. A file
+whose name belongs to no service is reported as ``misnamed``.
 
 Exactly once across restarts: the batch's per-file results are written to
 an ingest log (partition ``batch_id``) *before* the history is published. A
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.functions.text import source_file_name
 from tripyard.operators.feed import file_status
 from tripyard.plans.history import (ensure_history_tables, parse_service_lines, publish,
                                     service_lines, stage_entering)
@@ -41,6 +43,14 @@ def ingest_log_table(history_db: str) -> str:
     return f"{history_db}.feed_ingest_log"
 
 
+def misnamed_files(batch: DataFrame) -> DataFrame:
+    """Names of landed files that belong to no service. The condition is on
+    the path alone, so Spark need not open the other files."""
+    name = source_file_name(F.col("path"))
+    known = f"^({'|'.join(SERVICES)})_tripdata_"
+    return batch.where(~name.rlike(known)).select(name.alias("filename")).distinct()
+
+
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history_db: str) -> None:
     log_table = ingest_log_table(history_db)
     logged = spark.table(log_table).where(F.col("batch_id") == batch_id).collect()
@@ -63,10 +73,13 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history
             if good:
                 accepted = parsed.where(F.col("filename").isin(good)).drop(
                     "reason", "bad_column", "line_number")
-                rows_dir, counts = stage_entering(spark, accepted, table, f"{work}/{service}")
+                rows_dir, counts = stage_entering(spark, accepted, table)
                 if counts:
                     staged.append((rows_dir, table))
+                else:
+                    remove_own_dir(spark, rows_dir)
             results += [(service, f, counts.get(f, 0), st, batch_id) for f, st in status.items()]
+        results += [(None, r["filename"], 0, "misnamed", batch_id) for r in misnamed_files(batch).collect()]
         if not logged and results:
             child = dynamic_overwrite_session(spark)
             cols = child.table(log_table).columns
