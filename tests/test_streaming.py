@@ -56,6 +56,9 @@ def test_ingest_equals_backfill_across_restarts(spark, tmp_dir):
     batches = [("2021-01", [_line("1", "05"), _line("1", "05"), _line("2", "06")]),
                ("2021-02", [_line("2", "06"), _line("3", "07")]),
                ("2021-03", [_line("3", "07"), _line("xx", "08")[:-5]])]
+    os.makedirs(f"{landing}/other")
+    with gzip.open(f"{landing}/other/trips.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write("a,b\n1,2\n")
     for month, lines in batches:
         _write(landing, month, lines)
         _write(files, month, lines)
@@ -64,7 +67,8 @@ def test_ingest_equals_backfill_across_restarts(spark, tmp_dir):
     report = {r.filename: (r.rows_inserted, r.status) for r in ingest_report(spark, "ingest_db").collect()}
     assert report == {"yellow_tripdata_2021-01.csv": (3, "loaded"),
                       "yellow_tripdata_2021-02.csv": (1, "loaded"),
-                      "yellow_tripdata_2021-03.csv": (0, "rejected")}
+                      "yellow_tripdata_2021-03.csv": (0, "rejected"),
+                      "trips.csv": (0, "misnamed")}
     H.backfill(spark, files, ["yellow"], ["2021-01", "2021-02", "2021-03"], history_db="ingest_ref")
     def rows(db):
         return sorted(tuple(r) for r in spark.table(f"{db}.yellow_tripdata")
