@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from glob import glob
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tripyard.llm import bloom_lm, vector_search, warc_fixity
@@ -28,14 +29,31 @@ def test_baseline_is_exact(odd_docs, odd_rows, no_docs):
     assert bloom_lm.score_documents(no_docs).count() == 0
 
 
-def test_filter_never_reads_a_level_too_low(odd_docs):
-    grams = bloom_lm.count_grams(odd_docs)
-    model, rows = bloom_lm.build_model(grams), grams.toPandas()
-    stored = bloom_lm._level(rows["n"].to_numpy() / model.tokens)
-    read = model.level(rows["gram"].to_numpy().view("uint64"))
+def _training_counts(rows) -> tuple[np.ndarray, np.ndarray]:
+    texts = [bloom_lm.word_hashes(bloom_lm.tokens((r[1] or "").encode())) for r in rows]
+    return np.unique(np.concatenate([*texts, *map(bloom_lm.pair_hashes, texts)]), return_counts=True)
+
+
+def test_filter_never_reads_a_level_too_low(odd_docs, odd_rows):
+    model = bloom_lm.build_model(*bloom_lm.count_grams(odd_docs))
+    grams, n = _training_counts(odd_rows)
+    stored, read = bloom_lm._level(n), model.level(grams)
     assert (read >= stored).all() and (read == stored).mean() > 0.99
 
 
+def test_rare_words_and_pairs_have_a_level_in_any_corpus(odd_docs, odd_rows, monkeypatch):
+    """Also where rare words are too many for the table of frequent ones, and
+    the filter for one part."""
+    whole = {(r["doc_id"], r["score"], round(r["base_score"], 6)) for r in bloom_lm.score_documents(odd_docs).collect()}
+    monkeypatch.setattr(bloom_lm, "LEAST", 0.01)
+    monkeypatch.setattr(bloom_lm, "PART_BYTES", 1 << 11)
+    model = bloom_lm.build_model(*bloom_lm.count_grams(odd_docs))
+    grams, n = _training_counts(odd_rows)
+    assert len(model.parts) > 2 and len(model.words) < model.distinct
+    assert (model.level(grams) >= bloom_lm._level(n)).all()
+    assert {(r["doc_id"], r["score"], round(r["base_score"], 6)) for r in bloom_lm.score_documents(odd_docs).collect()} == whole
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(8)
     vectors = [(i, [rng.gauss(0, 0.2) for _ in range(12)]) for i in range(400)]

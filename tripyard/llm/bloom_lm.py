@@ -1,31 +1,32 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Counts of single words and word pairs are kept on a logarithmic scale of
-relative frequency: an n-gram of level q is put into one Bloom filter q times,
-once with each number from 1 to q. Its level is read back by asking for 1, 2,
-3 ... until the filter says no. The probability of a word after another
+Counts of single words and word pairs are kept on a logarithmic scale: an n-gram
+of level q occurs 2**(q-1) to 2**q - 1 times and is put into a Bloom filter q
+times, once with each number from 1 to q. Its level is read back by asking for
+1, 2, 3 ... until the filter says no. The probability of a word after another
 interpolates the frequencies of the pair and of the word; a filter never
 forgets an n-gram, it can only, rarely, read a level too high.
 
-Level 1 starts at ``LEAST`` of all tokens. At most 1 / ``LEAST`` n-grams of
-each length can be that frequent in any corpus, so the filter that is sent to
-the workers has a fixed size. Every n-gram is counted over all training texts;
-rarer words have level 0 and share what probability they have together.
+Every n-gram of the training texts is in the filter, which therefore grows with
+them. It is made in slices by n-gram hash, one group of a shuffle each. Slices
+are gathered into parts of bounded size, and a worker probes one part after
+another, so it never holds more than one.
 
-Beside the score stands an exact unigram baseline: words with a level are looked
-up in a table under the same bound, the others are joined to their counts.
-Words are told apart by 64-bit hashes.
+Beside the score stands an exact unigram baseline: words that make up at least
+``LEAST`` of all tokens are looked up in a table, which that share bounds, the
+others are joined to their counts. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,14 @@ from tripyard.llm.text_stats import text_bytes
 
 END = b"\n"  # no word holds white space
 LEAST = 2.0**-23
-FILTER_BITS = 1 << 28
+LEAST_SLICES = 4096
+SLICE_TEXT = 1 << 20
+PART_BYTES = 1 << 25
+KEY_BITS = 16
 PROBES = 3
 PAIR_WEIGHT = 0.5
 COUNTED_AT_ONCE = 1 << 21
-SCORED_AT_ONCE = 1 << 19
+SCORED_AT_ONCE = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TURN = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -64,27 +68,39 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return _mixed(before * _MIX + words)
 
 
-def _positions(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
+def _positions(grams: np.ndarray, level: int, probe: int, width: np.ndarray | int) -> np.ndarray:
+    """Bit of each n-gram in its slice of ``width`` bits."""
     number = (level * PROBES + probe + 1) * int(_MIX) % (1 << 64)
-    return _mixed(grams + np.uint64(number)) & np.uint64(FILTER_BITS - 1)
+    return ((_mixed(grams + np.uint64(number)) >> np.uint64(32)) * np.uint64(width)) >> np.uint64(32)
 
 
-def _level(share: np.ndarray) -> np.ndarray:
-    """Level of a relative frequency: 1 from ``LEAST``, one more per doubling."""
-    return np.maximum(np.floor(np.log2(np.maximum(share, 1e-300) / LEAST)) + 1, 0).astype(np.int64)
+def _slices(grams: np.ndarray, slices: int) -> np.ndarray:
+    return ((grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
 
 
-LEVELS = int(_level(np.array([1.0]))[0])
-# middle of each level; level 0 has none
-_FREQUENCY = np.append(0.0, LEAST * 2.0 ** (np.arange(LEVELS) + 0.5))
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Level of a count: 1 for one occurrence, one more per doubling."""
+    return np.frexp(counts)[1].astype(np.int64)
+
+
+LEVELS = 63
+# middle of each level
+_COUNT = np.append(0.0, (3 * 2.0 ** np.arange(LEVELS) - 1) / 2)
+UNSEEN = 0.5
 
 
 @dataclass(frozen=True)
 class CorpusModel:
     """The filter, and of the training corpus: hashes (ascending) and counts of
-    the words that have a level, its tokens and its distinct ones."""
+    its frequent words, its tokens and its distinct ones.
 
-    bits: np.ndarray
+    ``parts`` are broadcast bit arrays; ``part``, ``start`` and ``width`` tell
+    where each slice lies, in bits. A slice without n-grams has width 0."""
+
+    parts: list[Broadcast]
+    part: np.ndarray
+    start: np.ndarray
+    width: np.ndarray
     words: np.ndarray
     counts: np.ndarray
     tokens: int
@@ -92,32 +108,41 @@ class CorpusModel:
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """The level of each n-gram, by membership probes from 1 upwards."""
+        found, home = np.zeros(len(grams), np.int64), _slices(grams, len(self.part))
+        part = np.where(self.width[home] > 0, self.part[home], len(self.parts))
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(len(self.parts) + 1))
+        for number, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+            if a < b:
+                found[order[a:b]] = self._level_in(number, grams[order[a:b]], home[order[a:b]])
+        return found
+
+    def _level_in(self, number: int, grams: np.ndarray, home: np.ndarray) -> np.ndarray:
+        bits = self.parts[number].value
+        start, width = self.start[home], self.width[home]
         found, rest = np.zeros(len(grams), np.int64), np.arange(len(grams))
         for level in range(1, LEVELS + 1):
             for probe in range(PROBES):
-                at = _positions(grams[rest], level, probe)
-                rest = rest[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                at = start[rest] + _positions(grams[rest], level, probe, width[rest])
+                rest = rest[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
             if not len(rest):
                 break
             found[rest] = level
+        if len(self.parts) > 1:
+            vars(self.parts[number]).pop("_value", None)  # read again from the local copy when next needed
         return found
 
-    def rare_word(self) -> float:
-        """Probability of one word without a level, if all of them and one
-        more share what the others leave."""
-        left = max(self.tokens - int(self.counts.sum()), 1) / max(self.tokens, 1)
-        return left / (self.distinct - len(self.words) + 1)
-
     def probabilities(self, singles: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
         """P(w | v) = a f(v w) / f(v) + (1 - a) f(w), from three levels each;
-        after a word v without a level it is f(w)."""
-        alone = np.where(singles > 0, _FREQUENCY[singles], self.rare_word())
+        after an unknown word v it is f(w). An unknown word w counts as half an
+        occurrence."""
+        alone = np.where(singles > 0, _COUNT[singles], UNSEEN) / max(self.tokens, 1)
         known = before > 0
-        after = np.minimum(_FREQUENCY[pairs] / np.where(known, _FREQUENCY[before], 1.0), 1.0)
+        after = np.minimum(_COUNT[pairs] / np.where(known, _COUNT[before], 1.0), 1.0)
         return np.where(known, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone)
 
     def exact_counts(self, words: np.ndarray) -> np.ndarray:
-        """Training counts of words that have a level, else 0."""
+        """Training counts of frequent words, else 0."""
         if not len(self.words):
             return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
@@ -137,55 +162,95 @@ def _hashed_texts(column: pa.Array, at_once: int) -> Iterator[list[np.ndarray]]:
         yield run
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in _hashed_texts(batch.column("text"), COUNTED_AT_ONCE):
-            for length, grams in ((1, run), (2, map(pair_hashes, run))):
-                found, n = np.unique(np.concatenate(list(grams)), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), length, np.int8)), pa.array(found.view(np.int64)), pa.array(n)],
-                    names=["length", "gram", "n"])
-
-
-def _filter_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter's 64-bit cells and the bits that each n-gram sets in them."""
-    for batch in batches:
-        grams = np.asarray(batch.column("gram")).view(np.uint64)
-        levels = np.asarray(batch.column("level"))
-        at = np.concatenate([np.zeros(0, np.uint64), *[
-            _positions(grams[levels >= level], level, probe)
-            for level in range(1, int(levels.max(initial=0)) + 1) for probe in range(PROBES)]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((at >> np.uint64(6)).astype(np.int32)),
-             pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], names=["cell", "bits"])
-
-
-def count_grams(texts: DataFrame) -> DataFrame:
-    """length (1 or 2), gram (hash) and n for every word and pair of ``texts``."""
-    counted = texts.select("text").mapInArrow(_gram_counts, "length byte, gram long, n long")
-    return kept_table(counted.groupBy("length", "gram").agg(F.sum("n").alias("n")), "gram-counts")
-
-
-def build_model(grams: DataFrame) -> CorpusModel:
-    """The model of a table of counts. What reaches the driver is the filter
-    and the words with a level, both of bounded size."""
-    total, distinct = grams.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    levelled = grams.where(F.col("n") >= F.lit(LEAST * total))
-    words = levelled.where("length = 1").select("gram", "n").toArrow()
+def _gram_counts(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in _hashed_texts(batch.column("text"), COUNTED_AT_ONCE):
+                for length, grams in ((1, run), (2, map(pair_hashes, run))):
+                    found, n = np.unique(np.concatenate(list(grams)), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(_slices(found, slices)), pa.array(np.full(len(found), length, np.int8)),
+                         pa.array(found.view(np.int64)), pa.array(n)], names=["slice", "length", "gram", "n"])
+
+    return counted
+
+
+def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams and their counts."""
+    if not len(grams):
+        return grams, n
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    return grams[first], np.add.reduceat(n, first)
+
+
+def slice_bits(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """One slice of the filter: whole 64-bit cells, ``KEY_BITS`` for each key."""
+    levels = _level(n)
+    width = -(-int(levels.sum()) * KEY_BITS // 64) * 64
+    bits = np.zeros(width, np.bool_)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for probe in range(PROBES):
+            bits[_positions(grams[levels >= level], level, probe, width)] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def _slice(table: pa.Table) -> pa.Table:
+    """The counts of a slice's words, and one row with its bits of the filter."""
+    length, gram, n = (table.column(c).to_numpy() for c in ("length", "gram", "n"))
+    words, pairs = (_summed(gram[length == k].view(np.uint64), n[length == k]) for k in (1, 2))
+    bits = slice_bits(*map(np.concatenate, zip(words, pairs)))
+    rows = len(words[0])
+    return pa.table({
+        "slice": pa.array(np.full(rows + 1, table.column("slice")[0].as_py(), np.int32)),
+        "gram": pa.concat_arrays([pa.array(words[0].view(np.int64)), pa.nulls(1, pa.int64())]),
+        "n": pa.concat_arrays([pa.array(words[1]), pa.nulls(1, pa.int64())]),
+        "bits": pa.concat_arrays([pa.nulls(rows, pa.binary()), pa.array([bits.tobytes()], pa.binary())])})
+
+
+def count_grams(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Counts of all words of ``texts`` (gram, n) and the filter of all words and
+    pairs (slice, bits) in one table, and the number of slices."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    slices = max(LEAST_SLICES, size // SLICE_TEXT)
+    counted = texts.select("text").mapInArrow(_gram_counts(slices), "slice int, length byte, gram long, n long")
+    # no n-gram is hot here: a task sends it once per run of texts
+    return kept_table(counted.groupBy("slice").applyInArrow(
+        _slice, "slice int, gram long, n long, bits binary"), "gram-counts"), slices
+
+
+def build_model(grams: DataFrame, slices: int) -> CorpusModel:
+    """The model of a table of counts. The filter passes through the driver
+    part by part, and the frequent words are of bounded number."""
+    counts = grams.where("bits IS NULL")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    words = counts.where(F.col("n") >= F.lit(LEAST * total)).select("gram", "n").toArrow()
     hashes = np.asarray(words.column("gram").combine_chunks()).view(np.uint64)
     order = np.argsort(hashes)
-    level = F.floor(F.log2(F.col("n") / F.lit(LEAST * max(total, 1)))).cast("int") + 1
-    cells = (levelled.select("gram", level.alias("level")).mapInArrow(_filter_cells, "cell int, bits long")
-             .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[np.asarray(cells.column("cell").combine_chunks())] = np.asarray(cells.column("bits").combine_chunks())
-    return CorpusModel(bits.view(np.uint8), hashes[order],
+    part, start, width = np.zeros(slices, np.int32), np.zeros(slices, np.uint64), np.zeros(slices, np.uint64)
+    parts, pending, size = [], [], 0
+
+    def send() -> None:
+        parts.append(grams.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(pending), np.uint8)))
+        pending.clear()
+
+    for number, bits in grams.where("bits IS NOT NULL").select("slice", "bits").toLocalIterator():
+        if pending and size + len(bits) > PART_BYTES:
+            send()
+            size = 0
+        part[number], start[number], width[number] = len(parts), 8 * size, 8 * len(bits)
+        pending.append(bytes(bits))
+        size += len(bits)
+    if pending:
+        send()
+    return CorpusModel(parts, part, start, width, hashes[order],
                        np.asarray(words.column("n").combine_chunks())[order], total, distinct)
 
 
 def _scored(model_of) -> object:
     """For ``mapInArrow``: the model's score of each text, the baseline's part
-    for words with a level, and the hashes of the others."""
+    for frequent words, and the hashes of the others."""
     end = word_hashes([END])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +289,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored once each.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
-    grams = count_grams(docs.where(~held_out))
-    model = build_model(grams)
+    grams, slices = count_grams(docs.where(~held_out))
+    model = build_model(grams, slices)
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = kept_table(
@@ -233,8 +298,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             _scored(spark.sparkContext.broadcast(model)),
             f"doc_id {kind}, row long, n_tokens long, score double, known_score double, rare array<long>"),
         "language-scores")
-    # words without a level are on few rows each, so no key of this join is hot
-    counts = grams.where((F.col("length") == 1) & (F.col("n") < F.lit(LEAST * model.tokens)))
+    # rare words are on few rows each, so no key of this join is hot
+    counts = grams.where(F.col("n") < F.lit(LEAST * model.tokens))
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(counts.select("gram", "n"), "gram")
             .groupBy("row").agg(F.sum(F.log10(F.col("n") + 0.1)).alias("rare_score"), F.count(F.lit(1)).alias("rare_known")))
     n_rare, found = F.size("rare"), F.coalesce("rare_known", F.lit(0))
