@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -90,6 +91,32 @@ def test_smallest_capacity():
         assert len(cuts) == count + 1 and all(sum(sizes[a:b]) <= capacity for a, b in zip(cuts, cuts[1:]))
 
 
+def test_few_sums_reach_the_driver_beside_a_large_group(monkeypatch):
+    rng = random.Random(9)
+    small = {rng.getrandbits(64): rng.randint(100, 3000) for _ in range(150_000)}
+    total = sum(small.values())
+    for share in (0, 0.02, 0.026, 0.03, 0.3):
+        groups = sorted((small | {rng.getrandbits(64): int(total * share / (1 - share)) + 1}).items())
+        reads = []
+
+        def summed(groups, bits, inside=None):
+            within = None if inside is None else {(r.bits, r.prefix) for r in inside}
+            widths, found = {b for b, _ in within or ()}, {}
+            for key, size in groups:
+                if within is None or any((b, key >> (64 - b)) in within for b in widths):
+                    found.setdefault(key >> (64 - bits), []).append(size)
+            reads.append(len(found))
+            return [shards.Range(bits, p, sum(x), max(x), len(x)) for p, x in found.items()]
+
+        monkeypatch.setattr(shards, "_summed", summed)
+        starts = shards.boundaries(groups, 40)
+        runs = [0] * 40
+        for key, size in groups:
+            runs[bisect_right(starts, key)] += size
+        assert max(runs) == shards.smallest_capacity([size for _, size in groups], 40)
+        assert sum(reads) < 75_000 and len(reads) < 12, (share, reads)
+
+
 def test_shards(odd_docs, odd_rows, no_docs):
     rows = shards.shard_documents(odd_docs, 6).collect()
     assert len(rows) == len(odd_rows)

@@ -6,9 +6,12 @@ largest run is as small as it can be: the smallest capacity for which filling
 shard after shard greedily suffices is found by binary search.
 
 The search needs no list of all groups. It starts from sums over a fixed
-number of hash ranges; only ranges in which a cut can fall are divided further,
-by one aggregation per round, until no open range could move a cut. The result
-is the exact optimum, and what reaches the driver stays small at any scale.
+number of hash ranges, which bound the capacity from both sides: it is enough if
+every range stays whole, and needed even if ranges of several groups could be
+cut anywhere. Ranges in which a cut can fall are divided further, at most
+``MOST_OPEN`` by one aggregation per round, until both bounds meet. The result is
+the exact optimum, and what reaches the driver stays small at any scale, also
+with a group that is larger than an even share.
 
 Everything runs as DataFrame expressions.
 """
@@ -28,6 +31,7 @@ SHARDS = 40
 ROW_BYTES = 16
 FIRST_BITS = 12
 MORE_BITS = 8
+MOST_OPEN = 1024
 CELL_ROWS = 100_000
 
 
@@ -84,23 +88,48 @@ def even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
     return cuts
 
 
+def _fluid_cuts(ranges: list[Range], ends: list[int], capacity: int, shards: int) -> list[tuple[int, int]]:
+    """Greedy filling if ranges of several groups can be cut anywhere: for each
+    run the range in which it ends and the bytes up to there."""
+    at, cuts = 0, []
+    for _ in range(shards):
+        at += capacity
+        i = bisect_right(ends, at)
+        if i == len(ends):
+            return [*cuts, (i, ends[-1])]
+        if ranges[i].groups == 1:
+            at = ends[i] - ranges[i].size
+        cuts.append((i, at))
+    return cuts
+
+
 def _open_ranges(ranges: list[Range], shards: int) -> tuple[list[Range], int]:
-    """Ranges of several groups in which an optimal cut may fall, and the
-    capacity needed if every range is one item."""
+    """Ranges to divide next, none if the optimum is known, and the capacity
+    needed if every range is one item."""
     sizes = [r.size for r in ranges]
+    ends = list(accumulate(sizes))
     high = smallest_capacity(sizes, shards)
-    low = max(-(-sum(sizes) // shards), max(r.largest for r in ranges))
+    low, top = max(-(-ends[-1] // shards), max(r.largest for r in ranges)), high
+    while low < top:
+        middle = (low + top) // 2
+        if _fluid_cuts(ranges, ends, middle, shards)[-1][1] == ends[-1]:
+            top = middle
+        else:
+            low = middle + 1
     if high == low:
         return [], high
-    ends = list(accumulate(sizes))
     may_hold, early = set(), 0
-    for k in range(1, shards + 1):
-        # whole ranges at the least capacity end before any true cut ...
+    for late, _ in _fluid_cuts(ranges, ends, high, shards):
+        # whole ranges at the least capacity end before any true cut, and none lies beyond the fluid one
         early = bisect_right(ends, (ends[early - 1] if early else 0) + low, lo=early)
-        # ... and no true cut lies beyond k full shards
-        late = bisect_right(ends, k * high)
         may_hold.update(range(early, min(late + 1, len(ranges))))
-    return [ranges[i] for i in sorted(may_hold) if ranges[i].groups > 1], high
+    divided = [i for i in may_hold if ranges[i].groups > 1]
+    # Without a cut inside one of these, or one too large, whole ranges would do at the lower bound.
+    needed = {i for i, _ in _fluid_cuts(ranges, ends, low, shards) if i < len(ranges) and ranges[i].groups > 1}
+    needed.update(i for i, r in enumerate(ranges) if r.size > low)
+    if len(needed.union(divided)) <= MOST_OPEN:
+        needed.update(divided)
+    return [ranges[i] for i in sorted(needed)], high
 
 
 def _prefix(key: Column, bits: int) -> Column:
@@ -108,7 +137,14 @@ def _prefix(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits)
 
 
-def _summed(groups: DataFrame, bits: int) -> list[Range]:
+def _summed(groups: DataFrame, bits: int, inside: list[Range] | None = None) -> list[Range]:
+    """Sums over the ranges of ``bits`` bits, all or those inside others."""
+    if inside is not None:
+        wanted = F.lit(False)
+        for b in {r.bits for r in inside}:
+            wanted |= _prefix(F.col("key"), b).isin([
+                r.prefix - (1 << 64 if r.prefix >> 63 else 0) for r in inside if r.bits == b])
+        groups = groups.where(wanted)
     rows = groups.groupBy(_prefix(F.col("key"), bits).alias("prefix")).agg(
         F.sum("size").alias("size"), F.max("size").alias("largest"), F.count(F.lit(1)).alias("groups")).collect()
     return [Range(bits, r["prefix"] & ((1 << 64) - 1), r["size"], r["largest"], r["groups"]) for r in rows]
@@ -118,21 +154,17 @@ def boundaries(groups: DataFrame, shards: int) -> list[int]:
     """First hash (unsigned) of each shard but the first, for a table of
     ``key`` (64-bit hash, unique) and ``size``; 2**64 for shards that stay
     empty at the end, because there are fewer groups than shards."""
-    ranges, bits = _summed(groups, FIRST_BITS), FIRST_BITS
+    ranges = _summed(groups, FIRST_BITS)
     while ranges:
         ranges.sort(key=lambda r: r.prefix << (64 - r.bits))
         divided, capacity = _open_ranges(ranges, shards)
         if not divided:
             cuts = even_cuts([r.size for r in ranges], capacity, shards)
             return [ranges[c].prefix << (64 - ranges[c].bits) if c < len(ranges) else 1 << 64 for c in cuts]
-        at = {r.bits: [x.prefix - (1 << 64 if x.prefix >> 63 else 0) for x in divided if x.bits == r.bits]
-              for r in divided}
-        wanted = F.lit(False)
-        for b, prefixes in at.items():
-            wanted |= _prefix(F.col("key"), b).isin(prefixes)
-        bits = min(64, bits + MORE_BITS)
         gone = set(divided)
-        ranges = [r for r in ranges if r not in gone] + _summed(groups.where(wanted), bits)
+        ranges = [r for r in ranges if r not in gone]
+        for bits in sorted({r.bits for r in divided}):
+            ranges += _summed(groups, min(64, bits + MORE_BITS), [r for r in divided if r.bits == bits])
     return []
 
 
