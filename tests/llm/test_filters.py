@@ -64,6 +64,17 @@ def test_outliers(spark):
     assert robust_outliers.keep_usual_documents(docs).count() == 810
 
 
+def test_small_sources_are_held_against_their_whole_language(spark):
+    """Beside a large source, one of 8 clean documents and one of 8 that are
+    junk made up for the test."""
+    rng = random.Random(3)
+    rows = [(i, invented_text(rng, rng.randint(30, 200)), "en", "large", 0) for i in range(600)]
+    rows += [(600 + i, invented_text(rng, 30 + 20 * i), "en", "clean", 0) for i in range(8)]
+    rows += [(700 + i, invented_text(rng, 100).replace(" ", "*** "), "en", "junk", 0) for i in range(8)]
+    found = robust_outliers.judge_documents(spark.createDataFrame(rows, SCHEMA)).where("NOT kept").collect()
+    assert {r["doc_id"] for r in found} == set(range(700, 708))
+
+
 def test_outliers_with_odd_rows(odd_docs, odd_rows, no_docs):
     rows = robust_outliers.judge_documents(odd_docs).collect()
     assert len(rows) == len(odd_rows)

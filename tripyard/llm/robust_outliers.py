@@ -12,7 +12,8 @@ determinant. A step is one grouped aggregation: rows are summed per group and
 distance band, so a group of any size is pre-aggregated before the shuffle.
 Vectors are whole numbers of 1/1024, so sums are exact and the outcome does not
 depend on how rows are dealt out. Groups below ``MIN_ROWS`` use the estimate of
-their language, and small languages that of all documents.
+their language, and small languages that of all documents. Those estimates are
+made from every row of the language or table, also rows of large groups.
 """
 
 from __future__ import annotations
@@ -78,7 +79,8 @@ def _key(level: int, *columns: Column) -> Column:
 
 
 def assign_groups(rows: DataFrame, min_rows: int) -> DataFrame:
-    """One row per language and source with the group whose estimate it uses."""
+    """One row per language and source: its key (own), the group whose estimate
+    it uses, and all groups that its rows belong to (within)."""
     sizes = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
     joined = sizes.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
@@ -86,7 +88,8 @@ def assign_groups(rows: DataFrame, min_rows: int) -> DataFrame:
     return joined.select(
         _key(2, lang, source).alias("own"),
         F.when(F.col("n") >= min_rows, _key(2, lang, source))
-        .when(F.col("n_lang") >= min_rows, _key(1, lang)).otherwise(_key(0)).alias("group"))
+        .when(F.col("n_lang") >= min_rows, _key(1, lang)).otherwise(_key(0)).alias("group"),
+        F.array(_key(2, lang, source), _key(1, lang), _key(0)).alias("within"))
 
 
 def distance(vector: Column, centre: Column, precision: Column) -> Column:
@@ -151,7 +154,9 @@ def estimates(rows: DataFrame, min_rows: int = MIN_ROWS, max_steps: int = MAX_ST
     passed = rows.where(~base_failed(F.col("stats"))).select("lang", "source", vector(F.col("stats")).alias("v"))
     groups = kept_table(assign_groups(passed, min_rows), "outlier-groups")
     named = passed.withColumn("own", _key(2, F.col("lang"), F.col("source")))
-    vectors = kept_table(named.join(groups, "own").select("group", "v"), "outlier-vectors")
+    members = groups.select("own", F.explode("within").alias("group")).join(
+        groups.select("group").distinct(), "group", "left_semi")
+    vectors = kept_table(named.join(members, "own").select("group", "v"), "outlier-vectors")
     estimate = kept_table(_start(vectors), "outlier-start")
     for _ in range(max_steps):
         better = kept_table(_step(vectors, estimate), "outlier-step")
