@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import gzip
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripyard.operators.feed import parse_feed_lines
 from tripyard.plans import history as H
+from tripyard.plans.history_queries import rows_for_file
 from tripyard.schemas import GREEN, YELLOW
+from tripyard.sources import history_store as store
 from tripyard.sources.files import read_feed_lines
 from tripyard.sources.tables import replace_table
 
@@ -117,26 +120,92 @@ def test_staging_holds_only_the_current_file(spark, tmp_dir):
     assert spark.table("hist_g.green_tripdata").count() == 0
 
 
-def test_stopped_publish_loses_no_rows(spark, tmp_dir, monkeypatch):
-    db, name = "hist_stopped", "yellow_tripdata_2021-01.csv"
+def test_another_delivery_keeps_the_rows_of_the_first(spark, tmp_dir):
+    db = "hist_again"
     write_month(tmp_dir, "yellow", "2021-01", [y(), y(vendor="2")])
     H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db)
     old = history_rows(spark, db)
-    write_month(tmp_dir, "yellow", "2021-01", [y(), y(vendor="3"), y(vendor="3")])
+    write_month(tmp_dir, "yellow", "2021-01", [y(), y(vendor="3"), y(vendor="3"), y(vendor="4", pax="")])
+    for added in (3, 0):
+        report = H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db).first()
+        rows = history_rows(spark, db)
+        assert report["rows_inserted"] == added and len(rows) == 5 and set(old) < set(rows)
 
-    def half_way(spark, rows_dir, table):
-        spark.sql(f"ALTER TABLE {table} DROP PARTITION (filename='{name}')")
-        raise RuntimeError("stopped")
 
-    with monkeypatch.context() as m:
-        m.setattr(H, "overwrite_files", half_way)
-        with pytest.raises(RuntimeError):
-            H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db)
-    assert history_rows(spark, db) == []
+def test_report_names_the_reason_of_a_rejection(spark, tmp_dir):
+    write_month(tmp_dir, "yellow", "2021-01", [y(), y(pax="xx"), y()[:-5]])
+    write_month(tmp_dir, "yellow", "2021-02", [])
     for _ in range(2):
-        H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db=db)
-        rows = history_rows(spark, db)
-        assert len(rows) == 4 and set(old) < set(rows)
+        report = H.backfill(spark, tmp_dir, ["yellow"], ["2021-03", "2021-02", "2021-01"], history_db="hist_reason").collect()
+        assert [tuple(r)[2:] for r in report] == [
+            (3, 0, "rejected", "2 malformed lines, the first is line 2: bad_value in passenger_count"),
+            (0, 0, "loaded", None), (0, 0, "absent", None)]
+
+
+@pytest.mark.parametrize("step", ["parsing", "before the commit", "before rows are registered", "after rows are registered"])
+def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_dir, monkeypatch, step):
+    db, months = f"hist_{step.replace(' ', '_')}", ["2021-01", "2021-02", "2021-03"]
+    write_month(tmp_dir, "yellow", "2021-01", [y(), y(), y(vendor="2")])
+    write_month(tmp_dir, "yellow", "2021-02", [y(), y(vendor="3"), y(vendor="3")])
+    write_month(tmp_dir, "yellow", "2021-03", [y(vendor="3"), y(vendor="4")])
+    stop, parsed = [True], []
+    parse, write, register = H._parse_to_work, store.write_text, store.register
+
+    def stops(name, at):
+        if stop[0] and name == step and "2021-02" in at:
+            raise RuntimeError("stopped")
+
+    def parsing(spark, paths, *rest):
+        parsed.extend(H.source_name(p)[-11:-4] for p in paths)
+        stops("parsing", paths[0])
+        return parse(spark, paths, *rest)
+
+    def writing(spark, path, text):
+        folder = path.rpartition("/")[0]
+        own = " ".join(store.children(spark, f"{folder}/rows"))
+        stops("before the commit" if path.endswith(store.COMMIT) else "after rows are registered", own)
+        write(spark, path, text)
+
+    def registering(spark, table, folder):
+        stops("before rows are registered", " ".join(store.children(spark, f"{folder}/rows")))
+        register(spark, table, folder)
+
+    monkeypatch.setattr(H, "_parse_to_work", parsing)
+    monkeypatch.setattr(store, "write_text", writing)
+    monkeypatch.setattr(store, "register", registering)
+    with pytest.raises(RuntimeError, match="stopped"):
+        H.backfill(spark, tmp_dir, ["yellow"], months, history_db=db, files_at_once=1)
+    seen = Counter(name[-11:-4] for name, _ in history_rows(spark, db))
+    assert seen == ({"2021-01": 3, "2021-02": 2} if step.startswith("after") else {"2021-01": 3})
+    stop[0] = False
+    report = H.backfill(spark, tmp_dir, ["yellow"], months, history_db=db, files_at_once=1).collect()
+    committed = step.endswith("registered")
+    assert parsed == ["2021-01", "2021-02", *([] if committed else ["2021-02"]), "2021-03"]
+    assert [r["rows_inserted"] for r in report] == [0, 0 if committed else 2, 1]
+    assert Counter(name[-11:-4] for name, _ in history_rows(spark, db)) == {"2021-01": 3, "2021-02": 2, "2021-03": 1}
+
+
+def test_loads_shuffle_no_stored_fingerprints(spark, tmp_dir):
+    write_month(tmp_dir, "yellow", "2021-01", [y(vendor=str(i)) for i in range(50)])
+    write_month(tmp_dir, "yellow", "2021-02", [y(vendor="7"), y(vendor="99")])
+    H.backfill(spark, tmp_dir, ["yellow"], ["2021-01"], history_db="hist_ids")
+    ids = H._stored_ids("hist_ids.yellow_tripdata", spark.createDataFrame([(r[1],) for r in history_rows(
+        spark, "hist_ids")][:9], "unique_row_id string"), 9)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    stored = plan.index("FileScan parquet")
+    assert "Bucketed: true" in plan[stored:] and plan[:stored].count("Exchange") == plan[:stored].count("ENSURE_REQUIREMENTS")
+    above = plan[plan.index("ShuffledHashJoin"):stored]
+    assert "Exchange" not in above and ids.count() == 9
+
+
+def test_a_question_about_a_file_reads_only_its_partition(spark, tmp_dir):
+    write_month(tmp_dir, "yellow", "2021-01", [y()])
+    write_month(tmp_dir, "yellow", "2021-02", [y(vendor="2"), y(vendor="2")])
+    H.backfill(spark, tmp_dir, ["yellow"], ["2021-01", "2021-02"], history_db="hist_pruned")
+    df = rows_for_file(spark.table("hist_pruned.yellow_tripdata"), "yellow_tripdata_2021-02.csv")
+    assert df.first()["count"] == 2
+    scan = df._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in scan
 
 
 def test_file_report(spark, tmp_dir):

@@ -17,9 +17,10 @@ from tripyard.schemas import FeedLayout
 
 # A field is quoted if a quote opens it and the matching one ends it; quotes
 # inside are doubled. Any other quote is an ordinary character. The quantifiers
-# never step back, so long fields need no deep recursion.
+# never step back, so long fields need no deep recursion. Patterns end in \z, as $
+# would also match before a last line-end character.
 _QUOTED = '"(?:[^"]++|"")*+"'
-_FIELD = f"(?>{_QUOTED}(?=,|$)|[^,]*+)"
+_FIELD = rf"(?>{_QUOTED}(?=,|\z)|[^,]*+)"
 
 # Value patterns per column type (unquoted text of a field).
 _VALUE = {
@@ -39,7 +40,7 @@ def _field_pattern(kind: str) -> str:
 
 def line_pattern(kinds: list[str]) -> str:
     """One anchored pattern a well-formed line matches: field count and formats."""
-    return "^" + ",".join(_field_pattern(k) for k in kinds) + "$"
+    return "^" + ",".join(_field_pattern(k) for k in kinds) + r"\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -50,7 +51,7 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(raw: Column) -> Column:
     """Text of a raw field of a line with quotes: empty is NULL, ``""`` is ''."""
-    quoted = raw.rlike(f"^{_QUOTED}$")
+    quoted = raw.rlike(rf"^{_QUOTED}\z")
     inner = F.regexp_replace(F.substr(raw, F.lit(2), F.length(raw) - 2), '""', '"')
     return F.when(raw == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(raw)
 
@@ -94,7 +95,8 @@ def parse_feed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     conv_bad = unconverted[0]
     for u in unconverted[1:]:
         conv_bad = conv_bad | u
-    good = F.col("line").rlike(line_pattern(kinds)) & ~conv_bad
+    step3 = step2.withColumn("_good", F.col("line").rlike(line_pattern(kinds)) & ~conv_bad)
+    good = F.col("_good")
 
     # Diagnosis of a bad line: the first field, in layout order, that fails.
     checks = F.array(*[F.lit(k) for k in kinds])
@@ -102,9 +104,9 @@ def parse_feed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
 
     def field_ok(t: Column, k: Column) -> Column:
         v = F.nullif(t, F.lit(""))
-        fmt = (F.when(k == "int", v.rlike("^" + _VALUE["int"] + "$") & v.try_cast("int").isNotNull())
-               .when(k == "double", v.rlike("^" + _VALUE["double"] + "$"))
-               .when(k == "timestamp_ntz", v.rlike("^" + _VALUE["timestamp_ntz"] + "$")
+        fmt = (F.when(k == "int", v.rlike("^" + _VALUE["int"] + r"\z") & v.try_cast("int").isNotNull())
+               .when(k == "double", v.rlike("^" + _VALUE["double"] + r"\z"))
+               .when(k == "timestamp_ntz", v.rlike("^" + _VALUE["timestamp_ntz"] + r"\z")
                      & v.try_cast("timestamp_ntz").isNotNull())
                .otherwise(F.lit(True)))
         return v.isNull() | fmt
@@ -113,7 +115,7 @@ def parse_feed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     first_bad = F.array_position(flags, True)
     diagnosis = F.when(first_bad > 0, F.element_at(names, first_bad.cast("int")))
     count_ok = F.size(F.col("_t")) == n
-    return step2.select(
+    return step3.select(
         *keep, *[c for c, _ in layout.columns],
         F.when(good, F.lit(None).cast("string"))
         .when(~count_ok, F.lit("field_count"))
@@ -137,10 +139,12 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def file_status(parsed: DataFrame) -> DataFrame:
-    """Per file: data_lines, malformed_lines and status (loaded or rejected)."""
+    """Per file: data_lines, malformed_lines, first_malformed (line_number,
+    reason and bad_column; NULL if none) and status (loaded or rejected)."""
+    bad = F.col("reason").isNotNull()
     return (parsed.groupBy("filename")
-            .agg(F.count(F.lit(1)).alias("data_lines"),
-                 F.count_if(F.col("reason").isNotNull()).alias("malformed_lines"))
+            .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(bad).alias("malformed_lines"),
+                 F.min(F.when(bad, F.struct("line_number", "reason", "bad_column"))).alias("first_malformed"))
             .withColumn("status", F.when(F.col("malformed_lines") == 0, F.lit("loaded"))
                         .otherwise(F.lit("rejected"))))
 

@@ -1,4 +1,4 @@
-"""The parsed feed, materialized once per source and reused.
+"""A source folder's feed, parsed once and loaded into history tables once.
 
 Parsing, validating and fingerprinting raw lines is the expensive step of
 every feed and history query, and each query would otherwise run it several
@@ -7,6 +7,10 @@ are written once per session, as Parquet partitioned by service, to a fresh
 folder under the checkpoint root; later queries of the session read only the
 columns they need. A parse is used again only while the source's files are the
 same, by path, size and modification time.
+
+The same holds for the history: the first question about it loads the parsed
+files into tables of a database of their own, by the rules of every other load.
+Later questions read these tables, and rows that a later load adds count at once.
 """
 
 from __future__ import annotations
@@ -14,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans.history import parse_service_lines, service_lines
+from tripyard.plans.history import load_parsed_files, parse_service_lines, service_lines
 from tripyard.plans.sources import feed_table, table_path
 from tripyard.schemas import SERVICES, layout_for
 from tripyard.session import new_work_dir
 from tripyard.sources.files import feed_lines_from_table
+from tripyard.sources.history_store import ensure_history
 
 _PARSED: dict[tuple[str, frozenset], str] = {}
+_LOADED: dict[tuple[str, frozenset], str] = {}
 
 
 def source_files(spark: SparkSession, path: str) -> frozenset:
@@ -42,9 +48,29 @@ def parse_all_services(lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
+def _source_key(spark: SparkSession, source_dir: str) -> tuple[str, frozenset]:
+    return spark.sparkContext.applicationId, source_files(spark, table_path(source_dir, "trip_feed"))
+
+
+def feed_history(spark: SparkSession, source_dir: str) -> str:
+    """Database with the history that the feed's files give."""
+    key = _source_key(spark, source_dir)
+    if key not in _LOADED:
+        folder = new_work_dir(spark, "history")
+        database = f"nyc_taxi_{folder.rpartition('-')[2]}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+        size = sum(length for _, length, _ in key[1])
+        for service, parsed in feed_batch(spark, source_dir).items():
+            layout = layout_for(service)
+            names = [r["filename"] for r in parsed.select("filename").distinct().collect()]
+            load_parsed_files(parsed, layout, ensure_history(spark, layout, database, size), dict.fromkeys(names, ()))
+        _LOADED[key] = database
+    return _LOADED[key]
+
+
 def feed_batch(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Parsed, numbered and fingerprinted feed lines per service."""
-    key = (spark.sparkContext.applicationId, source_files(spark, table_path(source_dir, "trip_feed")))
+    key = _source_key(spark, source_dir)
     if key not in _PARSED:
         root = new_work_dir(spark, "feed-batch")
         lines = feed_lines_from_table(feed_table(spark, source_dir))

@@ -7,26 +7,21 @@ rows of the earliest file (by month) holding a fingerprint enter, all copies
 within that file included, and copies in later files do not. That equals
 loading the files one by one in ascending month order.
 
-The whole run of a service is one set-based plan, not a loop over files:
-
-1. parse, validate and fingerprint every line once; write the batch to the
-   run's work folder (cutting the lineage);
-2. reject files with a malformed line (one row per file, collected);
-3. per fingerprint, find the earliest accepted file and whether the history
-   already holds it -- an aggregate whose partial step runs map-side, so a
-   fingerprint shared by a huge number of rows is combined before the
-   shuffle;
-4. semi-join the batch to those winners (adaptive execution splits a hot
-   join key across tasks) and write the entering rows to the work folder;
-5. publish them with a dynamic-partition INSERT OVERWRITE: partitions are
-   ``filename`` values, each file's rows appear whole or not at all, and the
-   job's staging folder is private to the job, so a stopped run leaves
-   nothing that a later run could pick up. A restart recomputes from the
-   stored fingerprints and converges on the same history. The rows to publish
-   lie beside the table until they are in it; a publish that was stopped is
-   finished by the next run, before that reads the history.
-
-One run at a time may write to a history table.
+Files are loaded in groups of consecutive months, each one set-based plan:
+
+1. parse, validate and fingerprint every line once, reading each file once, and
+   write the batch to the run's work folder;
+2. reject files with a malformed line, keeping the first one as the reason;
+3. find the few fingerprints of which not every row enters: those in several
+   files of the group, from an aggregate that is combined before its shuffle,
+   and those already stored. For the latter only the group's fingerprints are
+   shuffled: stored ones are bucketed by fingerprint and read where they lie;
+4. drop these rows and commit the others (see ``sources.history_store``). While
+   the list is short it is broadcast, and the rows themselves are never shuffled:
+   each task writes those of the file that it reads.
+
+Every group is committed by itself with a record of each file, so a run that was
+stopped goes on with the first file that has none.
 """
 
 from __future__ import annotations
@@ -35,25 +30,21 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripyard.functions.text import file_order_key
-from tripyard.operators.feed import (accepted_rows, file_status, malformed_lines,
-                                     parse_feed_lines, with_fingerprint)
+from tripyard.functions.text import file_order_key, source_file_name
+from tripyard.operators.feed import file_status, malformed_lines, parse_feed_lines, with_fingerprint
 from tripyard.schemas import DEFAULT_MONTHS, SERVICES, FeedLayout, layout_for
-from tripyard.session import dynamic_overwrite_session, new_work_dir, remove_own_dir
-from tripyard.sources.files import existing_paths, monthly_paths, read_feed_lines
-from tripyard.sources.tables import database_location, ensure_table, truncate_table
+from tripyard.session import new_work_dir, remove_own_dir
+from tripyard.sources.files import monthly_paths, number_file_lines, scan_file_lines
+from tripyard.sources.history_store import (FileRecord, commit_load, ensure_history, latest_records, stored_buckets,
+                                            stored_files)
+from tripyard.sources.paths import existing_paths, file_version
+from tripyard.sources.tables import ensure_table, truncate_table
 
-READY, DONE = "_READY", "_DONE"  # marks in folders of rows to publish
-
-REPORT_SCHEMA = T.StructType([
-    T.StructField("service", T.StringType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("data_lines", T.LongType()),
-    T.StructField("rows_inserted", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
+FILES_AT_ONCE = 24
+HASHED_IDS = 4_000_000  # fingerprints of one bucket that a task may hold in memory
+BROADCAST_IDS = 1_000_000  # fingerprints that every executor may hold in memory
+REPORT_SCHEMA = "service string, filename string, data_lines bigint, rows_inserted bigint, status string, reason string"
 
 
 def parse_service_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
@@ -66,195 +57,128 @@ def service_lines(lines: DataFrame, service: str) -> DataFrame:
     return lines.where(F.col("filename").startswith(f"{service}_tripdata_"))
 
 
-def entering_rows(batch: DataFrame, prior_ids: DataFrame | None = None) -> DataFrame:
-    """Rows of an accepted batch that enter the history.
-
-    A row enters when its ``unique_row_id`` is absent from ``prior_ids`` and
-    its file is the earliest file of the batch, by month, holding that ID;
-    every copy in that file enters. Repeats are kept as a bag.
-    """
-    keyed = batch.withColumn("_first", file_order_key(F.col("filename")))
-    cand = keyed.select("unique_row_id", "_first", F.lit(False).alias("_seen"))
-    if prior_ids is not None:
-        cand = cand.unionByName(prior_ids.select(
-            "unique_row_id", F.lit(None).cast("bigint").alias("_first"),
-            F.lit(True).alias("_seen")))
-    winners = (cand.groupBy("unique_row_id")
-               .agg(F.min("_first").alias("_first"), F.max("_seen").alias("_seen"))
-               .where(~F.col("_seen")).drop("_seen"))
-    return keyed.join(winners, ["unique_row_id", "_first"], "left_semi").drop("_first")
-
-
-def history_from_lines(lines: DataFrame, service: str) -> DataFrame:
-    """The rows one backfill of these lines puts into an empty history.
-
-    Lazy and write-free: the same rules as ``backfill`` (rejected files,
-    earliest file per fingerprint), for analysis straight from raw lines.
-    """
-    layout = layout_for(service)
-    return history_from_parsed(parse_service_lines(service_lines(lines, service), layout), service)
-
-
-def history_from_parsed(parsed: DataFrame, service: str) -> DataFrame:
-    """``history_from_lines`` for lines already parsed and fingerprinted."""
-    layout = layout_for(service)
-    return entering_rows(accepted_rows(parsed)).select(*layout.table_columns)
-
-
-def ensure_history_tables(spark: SparkSession, layout: FeedLayout, history_db: str,
-                          staging_db: str | None = None) -> None:
-    """Create the databases and the service's history (and staging) tables;
-    finish what a stopped run was publishing."""
-    ensure_table(spark, layout.history_table(history_db), layout.table_schema, ["filename"])
-    finish_publishing(spark, layout.history_table(history_db))
-    if staging_db is not None:
-        ensure_table(spark, layout.staging_table(staging_db), layout.table_schema)
+def _stored_ids(table: str, firsts: DataFrame, lines: int) -> DataFrame | None:
+    """Those of the fingerprints that a history table holds."""
+    spark = firsts.sparkSession
+    if not stored_files(spark, table):
+        return None
+    ids, buckets = firsts.select("unique_row_id"), stored_buckets(spark, table)
+    if buckets:
+        ids = ids.repartition(buckets, "unique_row_id")
+        if lines / buckets <= HASHED_IDS:
+            ids = ids.hint("shuffle_hash")
+    return spark.table(table).select("unique_row_id").join(ids, "unique_row_id", "left_semi").distinct()
 
 
-def _publish_root(spark: SparkSession, table: str) -> str:
-    return f"{database_location(spark, table)}/{table.rpartition('.')[2]}__publishing"
-
-
-def stage_entering(spark: SparkSession, accepted: DataFrame,
-                   table: str) -> tuple[str, dict[str, int]]:
-    """Write the rows that enter ``table`` to a folder beside it; count them
-    per file.
+def entering_rows(batch: DataFrame, work: str, table: str | None = None, lines: int = 0) -> DataFrame:
+    """Rows of an accepted batch that enter the history.
 
-    The entering rows are materialized because Spark does not overwrite a
-    table that the same query reads. A partition that already holds rows (a
-    file delivered again with new lines) is staged with its old rows kept,
-    so publishing it loses nothing.
+    A row enters when ``table`` does not hold its ``unique_row_id`` and its file
+    is the earliest file of the batch, by month, holding that ID; every copy in
+    that file enters. Repeats are kept as a bag. ``lines`` is about the size of
+    the batch; IDs of rows that stay out are written below ``work``.
     """
-    history = spark.table(table)
-    new_dir = new_work_dir(spark, "entering", _publish_root(spark, table))
-    (entering_rows(accepted, history.select("unique_row_id"))
-     .select(*history.columns).write.mode("overwrite").parquet(new_dir))
-    entering = spark.read.parquet(new_dir)
-    counts = {r["filename"]: r["n"] for r in
-              entering.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if counts:
-        existing = [r["filename"] for r in history.where(F.col("filename").isin(sorted(counts)))
-                    .select("filename").distinct().collect()]
-        if existing:
-            (history.where(F.col("filename").isin(existing))
-             .write.mode("append").parquet(new_dir))
-    return new_dir, counts
-
-
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
-
-
-def publish(spark: SparkSession, rows_dir: str, table: str) -> None:
-    """Put staged rows into the table, then remove the staged copy.
-
-    Overwriting deletes a partition's old files before the new ones take their
-    place. The staged copy holds both old and new rows, so it is marked as
-    ready first and stays where it is if anything fails.
-    """
-    _mark(spark, rows_dir, READY)
-    overwrite_files(spark, rows_dir, table)
-    remove_own_dir(spark, rows_dir)
-
-
-def finish_publishing(spark: SparkSession, table: str) -> None:
-    """Publish what a stopped run had ready. Its folder is marked as done and
-    left for the operator to delete."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_publish_root(spark, table))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folders = [s.getPath().toString() for s in fs.listStatus(root)] if fs.exists(root) else []
-    for folder in folders:
-        if existing_paths(spark, [f"{folder}/{READY}"]) and not existing_paths(spark, [f"{folder}/{DONE}"]):
-            overwrite_files(spark, folder, table)
-            _mark(spark, folder, DONE)
-
-
-def overwrite_files(spark: SparkSession, rows_dir: str, table: str) -> None:
-    """Dynamic-partition INSERT OVERWRITE of the rows stored in ``rows_dir``:
-    only the file partitions present there are replaced, each whole."""
-    child = dynamic_overwrite_session(spark)
-    cols = child.table(table).columns
-    child.read.parquet(rows_dir).select(*cols).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-
-
-def merge_into_history(spark: SparkSession, accepted: DataFrame, table: str) -> dict[str, int]:
-    """Insert-only merge of accepted rows into a history table; returns the
-    rows inserted per file name."""
-    rows_dir, counts = stage_entering(spark, accepted, table)
-    if counts:
-        publish(spark, rows_dir, table)
-    else:
-        remove_own_dir(spark, rows_dir)
-    return counts
-
-
-def merge_insert_only(source: DataFrame, table: str) -> dict[str, int]:
+    keyed = batch.withColumn("_file", file_order_key(F.col("filename")))
+    firsts = keyed.groupBy("unique_row_id").agg(F.min("_file").alias("_first"), F.max("_file").alias("_last"))
+    barred = firsts.where("_first < _last").select("unique_row_id", "_first")
+    stored = None if table is None else _stored_ids(table, firsts, lines)
+    if stored is not None:  # no file key is below 0, so none of their rows enters
+        barred = barred.unionByName(stored.withColumn("_first", F.lit(-1).cast("bigint")))
+    barred.groupBy("unique_row_id").agg(F.min("_first").alias("_first")).write.parquet(f"{work}/barred")
+    barred = batch.sparkSession.read.parquet(f"{work}/barred")
+    short = barred.count() <= BROADCAST_IDS
+    entering = keyed.join(F.broadcast(barred) if short else barred, "unique_row_id", "left").where(
+        F.col("_first").isNull() | (F.col("_first") == F.col("_file"))).drop("_first", "_file")
+    return entering if short else entering.hint("rebalance", F.col("filename"))
+
+
+def merge_insert_only(source: DataFrame, table: str, records: Sequence[FileRecord] = (), lines: int = 0) -> dict[str, int]:
     """MERGE with only a not-matched branch: append the rows of ``source``
     whose ``unique_row_id`` the table does not hold (all copies, if the
     source holds an ID several times, from its earliest file); never update
     or delete. Returns rows inserted per file name."""
-    spark = source.sparkSession
-    finish_publishing(spark, table)
-    return merge_into_history(spark, source, table)
-
-
-def _report_rows(service: str, requested: Sequence[str], status: dict,
-                 inserted: dict[str, int]) -> list[tuple]:
-    rows = []
-    for name in requested:
-        st = status.get(name)
-        if st is None:
-            rows.append((service, name, 0, 0, "absent"))
-        else:
-            rows.append((service, name, st["data_lines"], inserted.get(name, 0), st["status"]))
-    return rows
+    work = new_work_dir(source.sparkSession, "merge")
+    try:
+        return commit_load(source.sparkSession, table, entering_rows(source, work, table, lines), list(records))
+    finally:
+        remove_own_dir(source.sparkSession, work)
+
+
+def load_parsed_files(parsed: DataFrame, layout: FeedLayout, table: str, versions: dict[str, tuple[int, int]]) -> None:
+    """Load the parsed lines of some files (read more than once, so stored), and
+    record what became of each. ``versions`` names the files, also those without
+    lines, with their size and modification time, if they have any."""
+    status = {r["filename"]: r for r in file_status(parsed).collect()}
+    records = []
+    for name, version in versions.items():
+        r = status.get(name)
+        lines, bad = (r["data_lines"], r["first_malformed"]) if r else (0, None)
+        reason = bad and (f"{r['malformed_lines']} malformed lines, the first is line {bad['line_number']}: {bad['reason']}"
+                          + (f" in {bad['bad_column']}" if bad["bad_column"] else ""))
+        records.append(FileRecord(layout.service, name, lines, "rejected" if bad else "loaded", reason, *version))
+    good = [r.filename for r in records if r.status == "loaded" and r.data_lines]
+    if good:
+        merge_insert_only(parsed.where(F.col("filename").isin(good)).select(*layout.table_columns), table, records,
+                          sum(r.data_lines for r in records))
+    else:
+        commit_load(parsed.sparkSession, table, None, records)
 
 
-def _parse_to_work(spark: SparkSession, paths: Sequence[str], layout: FeedLayout,
-                   work: str) -> DataFrame:
-    lines = read_feed_lines(spark, paths)
-    batch_dir = f"{work}/batch"
-    parse_service_lines(lines, layout).write.mode("overwrite").parquet(batch_dir)
-    return spark.read.parquet(batch_dir)
+def _parse_to_work(spark: SparkSession, paths: Sequence[str], layout: FeedLayout, work: str) -> DataFrame:
+    """Parsed lines of monthly files, stored, without the files' headers."""
+    parse_service_lines(scan_file_lines(spark, paths), layout).write.parquet(f"{work}/batch")
+    return number_file_lines(spark.read.parquet(f"{work}/batch"))
 
 
 def backfill(spark: SparkSession, root: str, services: Iterable[str] = SERVICES,
-             months: Iterable[str] = DEFAULT_MONTHS, history_db: str = "nyc_taxi") -> DataFrame:
+             months: Iterable[str] = DEFAULT_MONTHS, history_db: str = "nyc_taxi",
+             files_at_once: int = FILES_AT_ONCE) -> DataFrame:
     """Load many monthly files of each service into the history in one run.
 
-    Files live at ``<root>/<service>/<service>_tripdata_<yyyy-MM>.csv.gz``.
-    A file with any malformed line is rejected whole and treated as absent.
-    Returns one row per requested file: service, filename, data_lines,
-    rows_inserted and status (``loaded``, ``rejected`` or ``absent``). A
-    second run inserts 0 for every file; a stopped run can simply be run
-    again.
+    Files live at ``<root>/<service>/<service>_tripdata_<yyyy-MM>.csv.gz``. A
+    file with any malformed line is rejected whole and treated as absent. Files
+    are committed in groups of ``files_at_once``; a stopped run can simply be
+    run again and skips those that were committed, unless they have changed
+    since. Returns one row per requested file: service, filename, data_lines,
+    rows_inserted by this run, status (``loaded``, ``rejected`` or ``absent``;
+    ``salvaged`` after ``plans.salvage``) and the reason of a rejection.
     """
-    months = list(months)
-    out: list[tuple] = []
+    months, out = sorted(months), []
     for service in services:
         layout = layout_for(service)
-        table = layout.history_table(history_db)
-        ensure_history_tables(spark, layout, history_db)
-        requested = [layout.filename(m) for m in months]
-        paths = existing_paths(spark, monthly_paths(root, service, months))
-        work = new_work_dir(spark, f"backfill-{service}")
-        try:
-            batch = _parse_to_work(spark, paths, layout, work)
-            status = {r["filename"]: r.asDict() for r in file_status(batch).collect()}
-            accepted_files = [f for f, st in status.items() if st["status"] == "loaded"]
-            inserted = {}
-            if accepted_files:
-                accepted = batch.where(F.col("filename").isin(accepted_files)).drop(
-                    "reason", "bad_column", "line_number")
-                inserted = merge_into_history(spark, accepted, table)
-            out += _report_rows(service, requested, status, inserted)
-        finally:
-            remove_own_dir(spark, work)
+        paths = {source_name(p): p for p in existing_paths(spark, monthly_paths(root, service, months))}
+        versions = {name: file_version(spark, p) for name, p in paths.items()}
+        table = ensure_history(spark, layout, history_db, sum(size for size, _ in versions.values()))
+        before = committed_files(spark, table, versions)
+        waiting = [name for name in versions if name not in before]
+        for at in range(0, len(waiting), files_at_once):
+            group = waiting[at:at + files_at_once]
+            work = new_work_dir(spark, f"backfill-{service}")
+            try:
+                parsed = _parse_to_work(spark, [paths[name] for name in group], layout, work)
+                load_parsed_files(parsed, layout, table, {name: versions[name] for name in group})
+            finally:
+                remove_own_dir(spark, work)
+        after = latest_records(spark, table)
+        for name in map(layout.filename, months):
+            r = after[name] if name in versions else FileRecord(service, name, 0, "absent")
+            out.append((service, name, r.data_lines, 0 if name in before else r.rows_inserted, r.status, r.reason))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 
+def source_name(path: str) -> str:
+    """Base name of a file without ``.gz``."""
+    return path.rpartition("/")[2].removesuffix(".gz")
+
+
+def committed_files(spark: SparkSession, table: str, versions: dict[str, tuple[int, int]]) -> set[str]:
+    """Files that need no load: they were committed in this version, and the
+    rows that they gave are still there."""
+    stored, known = stored_files(spark, table), latest_records(spark, table)
+    return {name for name, version in versions.items() if (r := known.get(name))
+            and (r.source_bytes, r.source_modified) == version and (name in stored or not r.rows_inserted)}
+
+
 def stage_month_file(spark: SparkSession, root: str, service: str, month: str,
                      staging_db: str = "stag", history_db: str = "nyc_taxi") -> DataFrame:
     """Stage one monthly file into ``stag.<service>_tripdata``.
@@ -265,8 +189,9 @@ def stage_month_file(spark: SparkSession, root: str, service: str, month: str,
     The history is not touched. Returns the staging table.
     """
     layout = layout_for(service)
-    ensure_history_tables(spark, layout, history_db, staging_db)
+    ensure_history(spark, layout, history_db)
     staging = layout.staging_table(staging_db)
+    ensure_table(spark, staging, layout.table_schema)
     truncate_table(spark, staging)
     paths = existing_paths(spark, monthly_paths(root, service, [month]))
     if not paths:
@@ -274,13 +199,11 @@ def stage_month_file(spark: SparkSession, root: str, service: str, month: str,
     work = new_work_dir(spark, f"stage-{service}")
     try:
         batch = _parse_to_work(spark, paths, layout, work)
-        bad = malformed_lines(batch).limit(1).collect()
+        bad = malformed_lines(batch).orderBy("line_number").first()
         if bad:
-            b = bad[0]
-            raise ValueError(f"{b['filename']} line {b['line_number']}: {b['reason']}"
-                             f" ({b['bad_column']}); staging left empty")
-        cols = spark.table(staging).columns
-        batch.select(*cols).write.insertInto(staging, overwrite=True)
+            raise ValueError(f"{bad['filename']} line {bad['line_number']}: {bad['reason']}"
+                             f" ({bad['bad_column']}); staging left empty")
+        batch.select(*spark.table(staging).columns).write.insertInto(staging, overwrite=True)
     finally:
         remove_own_dir(spark, work)
     return spark.table(staging)
@@ -297,8 +220,9 @@ def load_month(spark: SparkSession, root: str, service: str, month: str,
     """
     layout = layout_for(service)
     staged = stage_month_file(spark, root, service, month, staging_db, history_db)
-    table = layout.history_table(history_db)
-    merge_into_history(spark, staged, table)
+    table, lines = layout.history_table(history_db), staged.count()
+    version = file_version(spark, monthly_paths(root, service, [month])[0])
+    merge_insert_only(staged, table, [FileRecord(service, layout.filename(month), lines, "loaded", None, *version)], lines)
     return spark.table(table).select(*layout.table_columns)
 
 
@@ -325,7 +249,6 @@ def file_report(spark: SparkSession, root: str, services: Iterable[str] = SERVIC
     paths = existing_paths(spark, paths)
     if not paths:
         return spark.createDataFrame([], "filename string, data_rows bigint, uncompressed_bytes bigint")
-    from tripyard.functions.text import source_file_name
     raw = (spark.read.option("lineSep", "\n").text(paths)
            .select(source_file_name(F.col("_metadata.file_path")).alias("filename"),
                    (F.octet_length("value") + 1).alias("bytes")))

@@ -1,23 +1,24 @@
 """Questions about the insert-only trip history of both services.
 
-Queries take the history tables as frames (``{"yellow": df, "green": df}``)
-so they run the same on stored tables and on a history derived from raw feed
-lines. Each has a job ``<name>_job(spark, source_dir)`` that derives the
-history a backfill of the whole feed gives and runs the query on it.
+Queries take the history tables as frames (``{"yellow": df, "green": df}``).
+Each has a job ``<name>_job(spark, source_dir)`` that runs it on the stored
+history of a source folder's feed, which is loaded once (see ``plans.feed_batch``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.text import file_month
 from tripyard.operators.relational import with_zone_attributes
-from tripyard.plans.history import history_from_parsed
+from tripyard.plans.feed_batch import feed_history
 from tripyard.plans.sources import zones
 from tripyard.schemas import SERVICES, layout_for
+from tripyard.sources.tables import scan_table
 
 History = Mapping[str, DataFrame]
 
@@ -28,15 +29,13 @@ COMMON = ("unique_row_id", "filename", "VendorID", "passenger_count", "trip_dist
 
 
 def history_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The history a backfill of the whole feed gives, per service, derived
-    from the parsed feed (materialized once, see ``plans.feed_batch``)."""
-    from tripyard.plans.feed_batch import feed_batch
-    return {s: history_from_parsed(df, s) for s, df in feed_batch(spark, source_dir).items()}
+    """The stored history of a source folder's feed, per service."""
+    return stored_history(spark, feed_history(spark, source_dir))
 
 
 def stored_history(spark: SparkSession, history_db: str = "nyc_taxi") -> dict[str, DataFrame]:
     """The stored history tables, per service."""
-    return {s: spark.table(layout_for(s).history_table(history_db)) for s in SERVICES}
+    return {s: scan_table(spark, layout_for(s).history_table(history_db)) for s in SERVICES}
 
 
 def unified(history: History) -> DataFrame:
@@ -71,6 +70,14 @@ def rows_for_file(history: DataFrame, filename: str = "yellow_tripdata_2021-03.c
     return history.where(F.col("filename") == filename).agg(F.count(F.lit(1)).alias("count"))
 
 
+def stored_row_counts(history: History, year: int = 2020, filename: str = "yellow_tripdata_2021-03.csv") -> DataFrame:
+    """The three row counts by source file in one table: query, count."""
+    counts = {"yellow_rows_for_year": rows_for_year(history["yellow"], "yellow", year),
+              "green_rows_for_year": rows_for_year(history["green"], "green", year),
+              "rows_for_file": rows_for_file(history["yellow"], filename)}
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("query"), "count") for name, df in counts.items()])
+
+
 def daily_trip_counts(history: History) -> DataFrame:
     """Trips, distance and revenue per service and pickup date."""
     return (unified(history).groupBy("service", F.to_date("pickup").alias("pickup_date"))
@@ -198,6 +205,10 @@ def rows_for_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows_for_file(history_frames(spark, source_dir)["yellow"], "yellow_tripdata_2021-03.csv")
 
 
+def stored_history_queries_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stored_row_counts(history_frames(spark, source_dir))
+
+
 def daily_trip_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_trip_counts(history_frames(spark, source_dir))
 

@@ -12,6 +12,7 @@ from tripyard.functions.casts import infer_text_types, null_missing_tokens
 from tripyard.functions.text import source_file_name
 from tripyard.schemas import MISSING_TOKENS, layout_for
 
+
 def read_parquet(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
     """All rows and columns of one or more Parquet files or folders."""
     paths = [uri] if isinstance(uri, str) else list(uri)
@@ -58,63 +59,38 @@ def monthly_paths(root: str, service: str, months: Iterable[str]) -> list[str]:
     return [f"{root.rstrip('/')}/{service}/{layout.filename(m)}.gz" for m in months]
 
 
-def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The paths that exist, checked through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        jp = jvm.org.apache.hadoop.fs.Path(p)
-        if jp.getFileSystem(conf).exists(jp):
-            out.append(p)
-    return out
+def scan_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """All lines of whole, unsplit files such as gzip files, headers included:
+    ``filename``, ``row`` and ``line``. One task reads a file in order, so
+    ``row`` rises by 1 from line to line of a file."""
+    if not paths:
+        return spark.createDataFrame([], "filename string, row bigint, line string")
+    return file_lines(spark.read.option("lineSep", "\n").text(list(paths)).select(
+        "value", F.col("_metadata.file_path").alias("path")))
 
 
-def read_monthly_files(spark: SparkSession, root: str, service: str,
-                       months: Iterable[str]) -> DataFrame:
-    """Typed rows of a service's monthly gzipped CSV files in one scan.
+def file_lines(raw: DataFrame, *keep: str) -> DataFrame:
+    """``scan_file_lines`` for a text scan with the columns value and path."""
+    return raw.select(*keep, source_file_name(F.col("path")).alias("filename"), F.monotonically_increasing_id().alias("row"),
+                      F.regexp_replace("value", "\r\\z", "").alias("line"))
 
-    Spark decompresses gzip itself. Each row carries ``filename``, the base
-    name of its file without ``.gz``. Absent files are skipped.
-    """
-    layout = layout_for(service)
-    paths = existing_paths(spark, monthly_paths(root, service, months))
-    if not paths:
-        return spark.createDataFrame([], layout.csv_schema.add("filename", T.StringType()))
-    df = read_csv_typed(spark, paths, layout.csv_schema)
-    return df.withColumn("filename", source_file_name(F.col("_metadata.file_path")))
 
+def number_file_lines(rows: DataFrame) -> DataFrame:
+    """Turn ``row`` into ``line_number``: 1 for the line after a file's first
+    one, the header, which is left out. Other columns pass through.
 
-def read_feed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Raw data lines of monthly files: ``filename``, ``line_number``, ``line``.
-
-    Each file's first line is its header and is left out; ``line_number`` is
-    1 for the line after it. A gzip file cannot be split, so each file is read
-    by one task in order; the line number is the row's offset from its file's
-    first row, found with a per-file minimum (one row per file, broadcast).
+    It finds each file's first row (one small row a file, broadcast), so
+    ``rows`` is read twice: store it first if reading it is costly.
     """
-    if not paths:
-        schema = "filename string, line_number bigint, line string"
-        return spark.createDataFrame([], schema)
-    raw = spark.read.option("lineSep", "\n").text(list(paths))
-    return number_file_lines(raw.select("value", F.col("_metadata.file_path").alias("path")))
-
+    firsts = rows.groupBy("filename").agg(F.min("row").alias("_first"))
+    return (rows.join(F.broadcast(firsts), "filename").withColumn("line_number", F.col("row") - F.col("_first"))
+            .where("line_number > 0").drop("row", "_first"))
 
-def number_file_lines(raw: DataFrame) -> DataFrame:
-    """Data lines with their line numbers, from a text scan (``value``,
-    ``path``) of whole, unsplit files such as gzip files.
 
-    Each file is read in order by one task, so its rows get consecutive
-    increasing IDs; a row's line number is its offset from the file's first
-    row (the header, dropped). The per-file minimum is one row per file.
-    """
-    raw = raw.select(F.col("value").alias("line"), source_file_name(F.col("path")).alias("filename"),
-                     F.monotonically_increasing_id().alias("_row"))
-    firsts = raw.groupBy("filename").agg(F.min("_row").alias("_first"))
-    lines = (raw.join(F.broadcast(firsts), "filename")
-             .select("filename", (F.col("_row") - F.col("_first")).alias("line_number"),
-                     F.regexp_replace("line", "\r$", "").alias("line")))
-    return lines.where(F.col("line_number") > 0)
+def read_feed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Data lines of monthly files: ``filename``, ``line_number`` and ``line``.
+    Every file is read twice; loads store the scan first and number it then."""
+    return number_file_lines(scan_file_lines(spark, paths))
 
 
 def ordinal_within_group(df: DataFrame, group: str, order: str, out: str,

@@ -5,88 +5,51 @@ one micro-batch; Spark's source log makes sure a file is never handed over
 again, also after a restart from the checkpoint. Each micro-batch runs the
 backfill rules on its files: validate (a file with a malformed line is
 rejected whole), fingerprint, keep the rows of the earliest file per
-fingerprint that the history does not hold yet, and publish them. A file
+fingerprint that the history does not hold yet, and commit them. A file
 whose name belongs to no service is reported as ``misnamed``.
 
-Exactly once across restarts: the batch's per-file results are written to
-an ingest log (partition ``batch_id``) *before* the history is published. A
-replayed batch finds its log entries and keeps them; its publish step
-re-derives only the rows still missing, so a crash at any point converges.
+Exactly once across restarts: rows and the records of their files are committed
+together. A batch that is replayed after its commit finds the records and has
+nothing left to load.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripyard.functions.text import source_file_name
-from tripyard.operators.feed import file_status
-from tripyard.plans.history import (ensure_history_tables, parse_service_lines, publish,
-                                    service_lines, stage_entering)
+from tripyard.plans.history import committed_files, load_parsed_files, parse_service_lines, service_lines, source_name
 from tripyard.schemas import SERVICES, layout_for
-from tripyard.session import dynamic_overwrite_session, new_work_dir, remove_own_dir
-from tripyard.sources.files import number_file_lines
-from tripyard.sources.tables import ensure_table
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("service", T.StringType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("rows_inserted", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
-def ingest_log_table(history_db: str) -> str:
-    return f"{history_db}.feed_ingest_log"
-
-
-def misnamed_files(batch: DataFrame) -> DataFrame:
-    """Names of landed files that belong to no service. The condition is on
-    the path alone, so Spark need not open the other files."""
-    name = source_file_name(F.col("path"))
-    known = f"^({'|'.join(SERVICES)})_tripdata_"
-    return batch.where(~name.rlike(known)).select(name.alias("filename")).distinct()
+from tripyard.session import new_work_dir, remove_own_dir
+from tripyard.sources.files import file_lines, number_file_lines
+from tripyard.sources.history_store import FileRecord, commit_load, ensure_history, ledger
+from tripyard.sources.paths import file_version
 
 
-def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history_db: str) -> None:
-    log_table = ingest_log_table(history_db)
-    logged = spark.table(log_table).where(F.col("batch_id") == batch_id).collect()
-    lines = number_file_lines(batch)
-    work = new_work_dir(spark, f"ingest-{batch_id}")
+def _process_batch(spark: SparkSession, batch: DataFrame, history_db: str) -> None:
+    """Load the landed files of one micro-batch, whose lines are read once."""
+    work = new_work_dir(spark, "ingest")
     try:
-        results: list[tuple] = []
-        staged: list[tuple[str, str]] = []
+        file_lines(batch, "path").write.parquet(f"{work}/lines")
+        lines = spark.read.parquet(f"{work}/lines")
+        landed = {source_name(r["path"]): file_version(spark, r["path"]) for r in lines.select("path").distinct().collect()}
+        lines = lines.drop("path")
         for service in SERVICES:
             layout = layout_for(service)
-            table = layout.history_table(history_db)
-            ensure_history_tables(spark, layout, history_db)
-            parsed_dir = f"{work}/{service}/batch"
-            parse_service_lines(service_lines(lines, service), layout) \
-                .write.mode("overwrite").parquet(parsed_dir)
-            parsed = spark.read.parquet(parsed_dir)
-            status = {r["filename"]: r["status"] for r in file_status(parsed).collect()}
-            good = [f for f, st in status.items() if st == "loaded"]
-            counts: dict[str, int] = {}
-            if good:
-                accepted = parsed.where(F.col("filename").isin(good)).drop(
-                    "reason", "bad_column", "line_number")
-                rows_dir, counts = stage_entering(spark, accepted, table)
-                if counts:
-                    staged.append((rows_dir, table))
-                else:
-                    remove_own_dir(spark, rows_dir)
-            results += [(service, f, counts.get(f, 0), st, batch_id) for f, st in status.items()]
-        results += [(None, r["filename"], 0, "misnamed", batch_id) for r in misnamed_files(batch).collect()]
-        if not logged and results:
-            child = dynamic_overwrite_session(spark)
-            cols = child.table(log_table).columns
-            (child.createDataFrame(results, LOG_SCHEMA).select(*cols)
-             .write.insertInto(log_table, overwrite=True))
-        for rows_dir, table in staged:
-            publish(spark, rows_dir, table)
+            own = {name: v for name, v in landed.items() if name.startswith(f"{service}_tripdata_")}
+            table = ensure_history(spark, layout, history_db, sum(size for size, _ in own.values()))
+            done = committed_files(spark, table, own)
+            waiting = {name: v for name, v in own.items() if name not in done}
+            if waiting:
+                parsed = parse_service_lines(service_lines(lines, service).where(F.col("filename").isin(list(waiting))), layout)
+                parsed.write.parquet(f"{work}/{service}")
+                load_parsed_files(number_file_lines(spark.read.parquet(f"{work}/{service}")), layout, table, waiting)
+            landed = {name: v for name, v in landed.items() if name not in own}
+        if landed:  # their records lie with the last service's
+            commit_load(spark, table, None, [FileRecord(None, name, 0, "misnamed", None, *v) for name, v in landed.items()])
     finally:
         remove_own_dir(spark, work)
 
@@ -99,14 +62,13 @@ def start_feed_ingest(spark: SparkSession, landing: str, checkpoint: str,
     ``available_now`` processes what has landed and stops; otherwise the
     stream keeps watching the folder. Progress lives in ``checkpoint``.
     """
-    ensure_table(spark, ingest_log_table(history_db), LOG_SCHEMA, ["batch_id"])
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(f"{landing.rstrip('/')}/*/*.csv.gz") \
         .select("value", F.col("_metadata.file_path").alias("path"))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: _process_batch(df.sparkSession, df, bid, history_db))
+              .foreachBatch(lambda df, _: _process_batch(df.sparkSession, df, history_db))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -114,5 +76,6 @@ def start_feed_ingest(spark: SparkSession, landing: str, checkpoint: str,
 
 def ingest_report(spark: SparkSession, history_db: str = "nyc_taxi") -> DataFrame:
     """One row per processed file: service, filename, rows_inserted, status."""
-    return spark.table(ingest_log_table(history_db)).select(
-        "service", "filename", "rows_inserted", "status")
+    records = reduce(DataFrame.unionByName, [ledger(spark, layout_for(s).history_table(history_db)) for s in SERVICES])
+    return records.groupBy("service", "filename").agg(
+        F.sum("rows_inserted").alias("rows_inserted"), F.max_by("status", "committed_at").alias("status"))
