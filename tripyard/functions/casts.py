@@ -121,21 +121,27 @@ def null_missing_tokens(df: DataFrame, cols: Iterable[str] | None = None,
                            .otherwise(F.col(n)) for n in names})
 
 
-def infer_text_types(df: DataFrame) -> DataFrame:
+_WHOLE = r"^\s*[+-]?[0-9]+\s*\z"
+_DECIMAL = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def infer_text_types(df: DataFrame, as_text: Iterable[str] = ()) -> DataFrame:
     """Give text columns whose every non-NULL value is numeric a numeric type.
 
-    Whole numbers become bigint and other decimals double, judged over the
-    whole input in one aggregate pass.
+    Whole numbers become bigint and other plain decimals double, judged over
+    the whole input in one aggregate pass. Anything else that a cast would take
+    for a number, such as ``7D`` or ``Infinity``, is text.
     """
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    kept = set(as_text)
+    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in kept]
     if not text_cols:
         return df
     aggs = []
     for n in text_cols:
         c = F.col(n)
         aggs.append(F.count(c).alias(f"{n}__n"))
-        aggs.append(F.count_if(c.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias(f"{n}__i"))
-        aggs.append(F.count(c.try_cast("double")).alias(f"{n}__d"))
+        aggs.append(F.count_if(c.rlike(_WHOLE) & F.trim(c).try_cast("bigint").isNotNull()).alias(f"{n}__i"))
+        aggs.append(F.count_if(c.rlike(_DECIMAL)).alias(f"{n}__d"))
     stats = df.agg(*aggs).first()
     exprs = {}
     for n in text_cols:

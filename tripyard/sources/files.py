@@ -20,21 +20,21 @@ def read_parquet(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, uri: str,
-                      tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+                      tokens: Iterable[str] = MISSING_TOKENS, as_text: Iterable[str] = ()) -> DataFrame:
     """CSV with a header, missing-value tokens nulled, types inferred.
 
     Every field is read as text first, with surrounding blanks kept, so that
     a token is matched against the whole field. Tokens become NULL even when
     quoted. Then a column whose every non-NULL value is a whole number
     becomes bigint, and one whose values are all decimals becomes double,
-    judged over the whole file.
+    judged over the whole file. Columns in ``as_text`` stay text.
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nullValue", "\u0001").option("emptyValue", "").option("escape", '"')
           .option("multiLine", False).csv(uri))
     df = null_missing_tokens(df, tokens=tokens)
-    return infer_text_types(df)
+    return infer_text_types(df, as_text)
 
 
 def read_csv_typed(spark: SparkSession, uri: str | Sequence[str], schema: T.StructType,

@@ -42,5 +42,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     file = fs.create(draft, True)
     file.write(text.encode())
     file.close()
-    if not fs.rename(draft, p):
-        raise OSError(f"could not write {path}")
+    rename(spark, draft.toString(), path)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, p = _located(spark, old)
+    if not fs.rename(p, _located(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
