@@ -13,6 +13,7 @@ import pytest
 
 from tripyard.plans import feed_queries as fq
 from tripyard.plans import history_queries as hq
+from tripyard.plans.feed_batch import feed_batch
 from tripyard.schemas import GREEN, YELLOW
 
 from conftest import data_dir
@@ -108,7 +109,7 @@ def test_monthly_tips_and_card_trips(brute, history):
 
 
 def test_validation_and_reconciliation(spark, brute):
-    parsed = fq.parsed_feed(spark, data_dir("sf0.01"))
+    parsed = feed_batch(spark, data_dir("sf0.01"))
     bad_files = {r.filename for r in fq.validate_feed_files(parsed).collect()}
     assert bad_files == brute["yellow"]["rejected"] | brute["green"]["rejected"]
     recon = {r.filename: r for r in fq.file_load_reconciliation(parsed).collect()}

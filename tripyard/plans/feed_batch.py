@@ -15,16 +15,19 @@ Later questions read these tables, and rows that a later load adds count at once
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans.history import load_parsed_files, parse_service_lines, service_lines
+from tripyard.plans.history import load_parsed_files, misnamed_lines, parse_service_lines, service_lines
 from tripyard.plans.sources import feed_table, table_path
 from tripyard.schemas import SERVICES, layout_for
 from tripyard.session import new_work_dir
 from tripyard.sources.files import feed_lines_from_table
 from tripyard.sources.history_store import ensure_history
 
+MISNAMED = "misnamed"
 _PARSED: dict[tuple[str, frozenset], str] = {}
 _LOADED: dict[tuple[str, frozenset], str] = {}
 
@@ -42,10 +45,12 @@ def source_files(spark: SparkSession, path: str) -> frozenset:
 
 def parse_all_services(lines: DataFrame) -> DataFrame:
     """Both services' parsed lines in one frame (columns of both layouts,
-    NULL where a layout lacks one) with a ``service`` column."""
+    NULL where a layout lacks one) with a ``service`` column; it is ``MISNAMED``
+    for lines of files that belong to none."""
     parts = [parse_service_lines(service_lines(lines, s), layout_for(s))
              .withColumn("service", F.lit(s)) for s in SERVICES]
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+    parts.append(misnamed_lines(lines).withColumn("service", F.lit(MISNAMED)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _source_key(spark: SparkSession, source_dir: str) -> tuple[str, frozenset]:
@@ -68,16 +73,24 @@ def feed_history(spark: SparkSession, source_dir: str) -> str:
     return _LOADED[key]
 
 
-def feed_batch(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Parsed, numbered and fingerprinted feed lines per service."""
+def _parsed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     key = _source_key(spark, source_dir)
     if key not in _PARSED:
         root = new_work_dir(spark, "feed-batch")
         lines = feed_lines_from_table(feed_table(spark, source_dir))
         parse_all_services(lines).write.partitionBy("service").parquet(root)
         _PARSED[key] = root
-    data = spark.read.parquet(_PARSED[key])
-    out = {}
+    return spark.read.parquet(_PARSED[key])
+
+
+def misnamed_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of feed files that belong to no service: filename, line_number."""
+    return _parsed_feed(spark, source_dir).where(F.col("service") == MISNAMED).select("filename", "line_number")
+
+
+def feed_batch(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Parsed, numbered and fingerprinted feed lines per service."""
+    data, out = _parsed_feed(spark, source_dir), {}
     for s in SERVICES:
         layout = layout_for(s)
         keep = ["filename", "line_number", *layout.names, "reason", "bad_column", "unique_row_id"]

@@ -7,12 +7,15 @@ lines (``sources.files.feed_lines_from_table``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.text import file_month, file_order_key
 from tripyard.operators.feed import accepted_rows, malformed_lines
-from tripyard.plans.history import parse_service_lines, service_lines
+from tripyard.plans.feed_batch import feed_batch, misnamed_feed_lines
+from tripyard.plans.history import misnamed_lines, parse_service_lines, service_lines
 from tripyard.schemas import SERVICES, layout_for
 
 
@@ -24,10 +27,23 @@ def parsed_by_service(lines) -> dict[str, DataFrame]:
     return {s: parse_service_lines(service_lines(lines, s), layout_for(s)) for s in SERVICES}
 
 
-def validate_feed_files(lines: DataFrame) -> DataFrame:
-    """One row per malformed line: filename, line_number, reason, bad_column."""
+def validate_feed_files(lines: DataFrame | dict, misnamed: DataFrame | None = None) -> DataFrame:
+    """One row per malformed line: filename, line_number, reason, bad_column.
+
+    Every line of a file that belongs to no service has the reason
+    ``misnamed_file``. Lines that are parsed already hold none of them; they
+    come as ``misnamed`` (filename and line_number).
+    """
     parts = [malformed_lines(p) for p in parsed_by_service(lines).values()]
-    return parts[0].unionByName(parts[1])
+    other = _misnamed(lines, misnamed)
+    if other is not None:
+        none = F.lit(None).cast("string")
+        parts.append(other.select("filename", "line_number", F.lit("misnamed_file").alias("reason"), none.alias("bad_column")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _misnamed(lines: DataFrame | dict, given: DataFrame | None) -> DataFrame | None:
+    return given if isinstance(lines, dict) else misnamed_lines(lines)
 
 
 def feed_row_fingerprints(lines: DataFrame) -> DataFrame:
@@ -41,9 +57,10 @@ def _first_key():
     return file_order_key(F.col("filename"))
 
 
-def file_load_reconciliation(lines: DataFrame) -> DataFrame:
+def file_load_reconciliation(lines: DataFrame | dict, misnamed: DataFrame | None = None) -> DataFrame:
     """Per file: status, lines, malformed lines, distinct IDs, IDs seen in an
-    earlier accepted file of the service, and rows a backfill keeps.
+    earlier accepted file of the service, and rows a backfill keeps. A file that
+    belongs to no service has the status ``misnamed`` (see ``validate_feed_files``).
 
     Works on one row per (ID, file) pair, so a fingerprint repeated on many
     lines is combined map-side before any shuffle.
@@ -69,7 +86,13 @@ def file_load_reconciliation(lines: DataFrame) -> DataFrame:
             .alias("status"),
             "data_lines", "malformed_lines", "distinct_ids", "ids_seen_earlier",
             F.coalesce(F.col("rows_kept"), F.lit(0)).cast("bigint").alias("rows_kept")))
-    return out[0].unionByName(out[1])
+    other = _misnamed(lines, misnamed)
+    if other is not None:
+        counted = other.groupBy("filename").agg(F.count(F.lit(1)).alias("data_lines"))
+        none = F.lit(None).cast("bigint")
+        out.append(counted.select("filename", F.lit("misnamed").alias("status"), "data_lines", F.lit(0).cast("bigint").alias(
+            "malformed_lines"), none.alias("distinct_ids"), none.alias("ids_seen_earlier"), F.lit(0).cast("bigint").alias("rows_kept")))
+    return reduce(DataFrame.unionByName, out)
 
 
 def late_rows_by_file(lines: DataFrame) -> DataFrame:
@@ -94,42 +117,42 @@ def late_rows_by_file(lines: DataFrame) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def _values_digest(names: list[str]) -> Column:
+    """Two 64-bit hashes of all parsed values, NULLs told apart from texts:
+    rows differ in it exactly if they differ in a value, but for odds of 2**-128
+    a pair."""
+    known = [F.col(c).isNotNull() for c in names]
+    return F.struct(F.xxhash64(*names, *known).alias("a"), F.xxhash64(F.lit(1), *names, *known).alias("b"))
+
+
 def fingerprint_collisions(lines: DataFrame) -> DataFrame:
     """Fingerprints shared by lines whose parsed values differ, per service.
 
-    Two-level aggregation: first one row per distinct parsed line (NULLs
-    compare equal as grouping keys), then per fingerprint.
+    Values are compared by digest, so only short rows are shuffled, and equal
+    ones are combined before.
     """
     out = []
     for service, parsed in parsed_by_service(lines).items():
-        cols = layout_for(service).names
-        acc = accepted_rows(parsed)
-        variants = (acc.groupBy("unique_row_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
-                    .groupBy("unique_row_id")
-                    .agg(F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("variants"))
-                    .where(F.col("variants") > 1))
-        files = acc.groupBy("unique_row_id").agg(F.count_distinct("filename").alias("files"))
-        out.append(variants.join(files, "unique_row_id")
-                   .select(F.lit(service).alias("service"), "unique_row_id",
-                           F.col("lines").cast("bigint").alias("lines"),
-                           F.col("variants").cast("bigint").alias("variants"),
-                           F.col("files").cast("bigint").alias("files")))
-    return out[0].unionByName(out[1])
+        digest = _values_digest(layout_for(service).names)
+        out.append(accepted_rows(parsed).select("unique_row_id", "filename", digest.alias("values")).groupBy("unique_row_id")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("values").alias("variants"),
+                        F.count_distinct("filename").alias("files"))
+                   .where("variants > 1").select(F.lit(service).alias("service"), "unique_row_id", "lines", "variants", "files"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def duplicate_rows_within_file(lines: DataFrame) -> DataFrame:
     """(filename, fingerprint) pairs on two or more lines of the file, and
-    whether all those lines have equal parsed values."""
+    whether all those lines have equal parsed values (compared by digest)."""
     out = []
     for service, parsed in parsed_by_service(lines).items():
-        cols = layout_for(service).names
-        out.append(accepted_rows(parsed)
-                   .groupBy("filename", "unique_row_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
+        digest = _values_digest(layout_for(service).names)
+        out.append(accepted_rows(parsed).select("filename", "unique_row_id", digest.alias("values"))
                    .groupBy("filename", "unique_row_id")
-                   .agg(F.sum("_n").cast("bigint").alias("copies"),
-                        (F.count(F.lit(1)) == 1).alias("identical"))
-                   .where(F.col("copies") >= 2))
-    return out[0].unionByName(out[1])
+                   .agg(F.count(F.lit(1)).alias("copies"), (
+                       (F.min("values.a") == F.max("values.a")) & (F.min("values.b") == F.max("values.b"))).alias("identical"))
+                   .where("copies >= 2"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def approx_distinct_ids_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -142,35 +165,29 @@ def approx_distinct_ids_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFra
     return out[0].unionByName(out[1])
 
 
-def parsed_feed(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The source folder's feed, parsed once and reused across queries."""
-    from tripyard.plans.feed_batch import feed_batch
-    return feed_batch(spark, source_dir)
-
-
 def validate_feed_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validate_feed_files(parsed_feed(spark, source_dir))
+    return validate_feed_files(feed_batch(spark, source_dir), misnamed_feed_lines(spark, source_dir))
 
 
 def feed_row_fingerprints_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed_row_fingerprints(parsed_feed(spark, source_dir))
+    return feed_row_fingerprints(feed_batch(spark, source_dir))
 
 
 def file_load_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return file_load_reconciliation(parsed_feed(spark, source_dir))
+    return file_load_reconciliation(feed_batch(spark, source_dir), misnamed_feed_lines(spark, source_dir))
 
 
 def late_rows_by_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_rows_by_file(parsed_feed(spark, source_dir))
+    return late_rows_by_file(feed_batch(spark, source_dir))
 
 
 def fingerprint_collisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fingerprint_collisions(parsed_feed(spark, source_dir))
+    return fingerprint_collisions(feed_batch(spark, source_dir))
 
 
 def duplicate_rows_within_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_rows_within_file(parsed_feed(spark, source_dir))
+    return duplicate_rows_within_file(feed_batch(spark, source_dir))
 
 
 def approx_distinct_ids_per_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_distinct_ids_per_file(parsed_feed(spark, source_dir))
+    return approx_distinct_ids_per_file(feed_batch(spark, source_dir))

@@ -57,6 +57,12 @@ def service_lines(lines: DataFrame, service: str) -> DataFrame:
     return lines.where(F.col("filename").startswith(f"{service}_tripdata_"))
 
 
+def misnamed_lines(lines: DataFrame) -> DataFrame:
+    """filename and line_number of lines in files that belong to no service."""
+    own = F.coalesce(F.col("filename").rlike(f"^({'|'.join(SERVICES)})_tripdata_"), F.lit(False))
+    return lines.where(~own).select("filename", "line_number")
+
+
 def _stored_ids(table: str, firsts: DataFrame, lines: int) -> DataFrame | None:
     """Those of the fingerprints that a history table holds."""
     spark = firsts.sparkSession
