@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+import struct
 from bisect import bisect_right
+from collections import Counter
 from itertools import combinations
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tripyard.llm import shards, simhash, source_mixing
@@ -143,3 +147,43 @@ def test_mixing(spark, odd_docs, no_docs):
     assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, source_mixing.replicate(docs.repartition(7), rates).collect()))
     assert source_mixing.mix_sources(odd_docs).columns == odd_docs.columns
     assert source_mixing.mix_sources(no_docs).count() == 0
+
+
+def _plain_draw(rate: float, doc_id: int, source: str) -> int:
+    """Invert the distribution for each part of a document's rate."""
+    draws = max(1, math.ceil(rate / 500))
+    mean, total = rate / draws, 0
+    for number in range(1, draws + 1):
+        h = 42
+        for value in (struct.pack("<i", 17), struct.pack("<i", number), struct.pack("<q", doc_id), struct.pack("<q", 0), source.encode()):
+            h = xxhash.xxh64_intdigest(value, h)
+        u, p, k = (h >> 11) / 2**53, math.exp(-mean), 0
+        below = p
+        while below <= u:
+            k += 1
+            p *= mean / k
+            below += p
+        total += k
+    return total
+
+
+def test_draws_equal_plain_inversion(spark):
+    rates = {"a": 0.4, "b": 3.0, "c": 499.5, "d": 5000.0}
+    docs = spark.createDataFrame([(i, "t", s) for s in rates for i in range(40 if s < "c" else 4)], "doc_id long, text string, source string")
+    table = spark.createDataFrame(list(rates.items()), "source string, rate double")
+    found = {(r["source"], r["doc_id"]): r["count"] for r in source_mixing.replicate(docs, table).groupBy("source", "doc_id").count().collect()}
+    want = {(r["source"], r["doc_id"]): _plain_draw(rates[r["source"]], r["doc_id"], r["source"]) for r in docs.collect()}
+    assert found == {k: n for k, n in want.items() if n} and all(4600 < n < 5400 for (s, _), n in want.items() if s == "d")
+
+
+def test_mixing_odd_tables(spark):
+    """Without doc_id, with names that the operator might use, with a literal."""
+    docs = spark.range(200).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("s").alias("source"),
+                                   F.lit(7).alias("mix_copies"), F.lit(8).alias("mix_table"), F.lit(9).alias("copy"), F.lit(1).alias("a.b"))
+    rates = spark.createDataFrame([("s", 3.0)], "source string, rate double")
+    mixed = source_mixing.replicate(docs, rates)
+    assert mixed.columns == [*docs.columns, "copy_"]
+    counts = Counter(r["text"] for r in mixed.collect())
+    assert 480 < counts.total() < 720 and len(set(counts.values())) > 4
+    assert mixed.where("mix_copies = 7 AND mix_table = 8 AND copy = 9").count() == counts.total()
+    assert source_mixing.mix_sources(docs).count() > 100

@@ -6,21 +6,22 @@ target share over its present share. The number of copies is drawn from a
 Poisson distribution of that mean by inverting its distribution function at a
 number between 0 and 1 that is hashed from the document. The draw needs no
 state and no other document, so it is the same however often a task runs, and
-the expected mix is exact at any size. Copies are then shuffled globally.
+the expected mix is exact at any size. A large mean is drawn in several parts, each
+from its own hash, as a sum of Poisson numbers is one again. Copies are then
+shuffled globally, which is the only time that texts move.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import free_name, read_table
+from tripyard.llm.tables import free_name, kept_table, read_table
 
 FLATTENING = 0.7
 SEED = 17
-LONGEST_TABLE = 700.0  # exp(-mean) is a normal number up to here
+LARGEST_MEAN = 500.0  # of one draw; exp(-mean) has to be a normal number
+BROADCAST_SUMS = 4_000_000  # numbers in the tables that every executor may hold
 
 
 def target_rates(docs: DataFrame, flattening: float = FLATTENING,
@@ -58,30 +59,43 @@ def poisson_distribution(rate: Column) -> Column:
         F.concat(s["sums"], F.array(F.element_at(s["sums"], -1) + s["p"] * rate / k)).alias("sums")))["sums"]
 
 
+def distributions(rates: DataFrame) -> DataFrame:
+    """source, draws (how many make up a document's number of copies) and sums
+    (the distribution function of each)."""
+    draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
+    return rates.select("source", draws.alias("draws"), poisson_distribution(F.col("rate") / draws).alias("sums"))
+
+
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     """Each document as often as its draw says, in a global random order, with
     the columns of ``docs`` and ``copy`` (from 1; longer if that name is taken).
 
-    Equal rows draw alike. A NULL source is a source of its own; a NULL text
-    or doc_id is a value like any other.
+    A NULL source is a source of its own. A document without doc_id draws by all
+    of its columns, so only rows that are equal throughout draw alike.
     """
-    key, copy = free_name(docs, "mix"), free_name(docs, "copy")
-    highest = rates.agg(F.max("rate")).first()[0] or 0.0
-    if highest > LONGEST_TABLE:
-        raise ValueError(f"a source would be repeated {math.ceil(highest)} times; {LONGEST_TABLE:g} is the most")
-    tables = rates.select(F.col("source").alias(key), poisson_distribution(F.col("rate")).alias(key + "_sums"))
-    drawn = docs.join(tables, docs["source"].eqNullSafe(F.col(key)))
-    u = uniform(seed, F.col("doc_id"), F.col("source"))
-    count = F.size(F.filter(F.col(key + "_sums"), lambda p: p <= u))
-    copies = drawn.withColumn(key + "_n", count).where(F.col(key + "_n") > 0).withColumn(
-        copy, F.explode(F.sequence(F.lit(1), F.col(key + "_n")))).select(*docs.columns, copy)
-    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col(copy))
-    return copies.repartition(order).sortWithinPartitions(order)
+    source, table, identity, copies, copy = (free_name(docs, n) for n in ("mix_source", "mix_table", "mix_id", "mix_copies", "copy"))
+    tables = kept_table(distributions(rates), "source-rates")
+    size = tables.agg(F.sum(F.size("sums"))).first()[0] or 0
+    tables = tables.select(F.col("source").alias(source), F.struct("draws", "sums").alias(table))
+    whole = F.when(F.col("doc_id").isNull(), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])).otherwise(0)
+    known = docs.withColumn(identity, F.struct(F.col("doc_id"), whole.alias("whole")))
+    drawn = known.join(F.broadcast(tables) if size <= BROADCAST_SUMS else tables, F.col("source").eqNullSafe(F.col(source)))
+
+    def one_draw(total: Column, number: Column) -> Column:
+        u = uniform(seed, number, F.col(identity), F.col("source"))
+        return total + F.size(F.filter(F.col(table)["sums"], lambda p: p <= u))
+
+    count = F.aggregate(F.sequence(F.lit(1), F.col(table)["draws"]), F.lit(0), one_draw)
+    out = drawn.withColumn(copies, count).where(F.col(copies) > 0).withColumn(
+        copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    order = F.xxhash64(F.lit(seed + 1), F.col(identity), F.col(copy))
+    return out.repartition(order).sortWithinPartitions(order).select(*[F.col(f"`{c}`") for c in docs.columns], copy)
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to flattened source sizes, with its own columns."""
-    return replicate(docs, target_rates(docs)).select(*docs.columns)
+    mixed = replicate(docs, target_rates(docs))
+    return mixed.drop(mixed.columns[-1])
 
 
 def mixed_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
