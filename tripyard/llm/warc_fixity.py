@@ -3,8 +3,10 @@
 Every record of a file is hashed. Records are gathered into ranges of file
 offsets, ranges into larger ones, and each gets a hash of what is in it, in
 order, up to one root per file. Replicas with equal roots are equal. Where roots
-differ, only the children of differing ranges are compared, down to the records
-that are damaged, missing or added.
+differ, only the children of differing ranges are compared, down to the records.
+A record that is missing, added or of another length moves all later ones, so
+records below differing ranges are matched by their hashes, wherever they lie;
+only those without a partner are damaged, missing or added.
 
 Files are read as text that is cut where a record begins, so no file has to fit
 into memory, and damage to a length field or a record's start can't throw the
@@ -26,20 +28,21 @@ RANGE_BYTES = 1 << 16
 FAN_OUT = 16
 
 
-def response_record(record_id: Column, url: Column, html: Column) -> Column:
-    """One WARC response record without the two line ends that close it. NULL
-    counts as empty text."""
-    text = [F.coalesce(c.cast("string"), F.lit("")) for c in (record_id, url, html)]
+def response_record(record_id: Column, url: Column, html: Column, date: Column) -> Column:
+    """One WARC response record without the two line ends that close it. ``date``
+    is a text such as ``2025-11-01T00:00:00Z``. NULL counts as empty text."""
+    text = [F.coalesce(c.cast("string"), F.lit("")) for c in (record_id, url, html, date)]
     body = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"), text[2])
     return F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:"), text[0],
-        F.lit(">\r\nWARC-Target-URI: "), text[1],
+        F.lit(">\r\nWARC-Date: "), text[3], F.lit("\r\nWARC-Target-URI: "), text[1],
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body)
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write a table of one text column as gzipped WARC files, one a partition."""
+    """Write a table of one text column as WARC files, one a partition. Each is
+    one gzip stream, for readers that take a file as a whole."""
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
@@ -94,12 +97,26 @@ def _below(children: DataFrame, place: str, span: int, parents: DataFrame) -> Da
         parents.withColumnRenamed("node", "parent"), ["file", "parent"], "left_semi").drop("parent")
 
 
+def _without_partner(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """The records of each side that the other one lacks. Of equal records in a
+    file, the last ones are those too many."""
+    counts = [r.groupBy("file", "digest").agg(F.count(F.lit(1)).alias(n)) for r, n in ((left, "a"), (right, "b"))]
+    uneven = kept_table(counts[0].join(counts[1], ["file", "digest"], "full").select(
+        "file", "digest", F.coalesce("a", F.lit(0)).alias("a"), F.coalesce("b", F.lit(0)).alias("b")).where("a != b"), "warc-uneven")
+    number = F.row_number().over(Window.partitionBy("file", "digest").orderBy("offset"))
+    return [r.join(uneven.where(F.col(own) > F.col(other)), ["file", "digest"]).withColumn("number", number)
+            .where(F.col("number") > F.col(other)).select("file", "offset", "length", "digest")
+            for r, own, other in ((left, "a", "b"), (right, "b", "a"))]
+
+
 def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Compare the record hashes of two replicas.
 
-    Returns file, offset, left_length, right_length and finding: ``changed``
-    (both have a record there), ``only_left`` or ``only_right``. Equal replicas
-    give no rows; a file that one replica lacks is reported record by record.
+    Returns file, offset (in the replica that has the record), left_length,
+    right_length and finding: ``changed`` (two records without a partner start at
+    the same offset), ``only_left`` or ``only_right``. Equal replicas, also two
+    empty ones, give no rows; a file that one replica lacks is reported record by
+    record.
     """
     left, right = kept_table(left, "warc-leaves"), kept_table(right, "warc-leaves")
     last = left.select("offset").union(right.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -113,7 +130,7 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
         suspect = kept_table(suspect, "warc-suspects")
         suspect = _differing(*[_below(t[level], "node", FAN_OUT, suspect) for t in trees], ["file", "node"]).select(*place)
     suspect = kept_table(suspect, "warc-suspects")
-    found = _differing(*[_below(r, "offset", RANGE_BYTES, suspect) for r in (left, right)], ["file", "offset"])
+    found = _differing(*_without_partner(*[_below(r, "offset", RANGE_BYTES, suspect) for r in (left, right)]), ["file", "offset"])
     return found.select(
         *[F.coalesce(f"a.{k}", f"b.{k}").alias(k) for k in ("file", "offset")],
         F.col("a.length").alias("left_length"), F.col("b.length").alias("right_length"),
