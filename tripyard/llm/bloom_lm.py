@@ -8,9 +8,9 @@ interpolates the frequencies of the pair and of the word; a filter never
 forgets an n-gram, it can only, rarely, read a level too high.
 
 Every n-gram of the training texts is in the filter, which therefore grows with
-them. It is made in slices by n-gram hash, one group of a shuffle each. Slices
-are gathered into parts of bounded size, and a worker probes one part after
-another, so it never holds more than one.
+them. It is made in slices by n-gram hash, one group of a shuffle each, which lie
+one after another in a file. Every executor gets that file once and maps it into
+memory, so workers share it and hold only the pages that they probe.
 
 Beside the score stands an exact unigram baseline: words that make up at least
 ``LEAST`` of all tokens are looked up in a table, which that share bounds, the
@@ -26,10 +26,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.mapped_files import MappedFiles, mapped
 from tripyard.llm.tables import kept_table, read_table
 from tripyard.llm.text_stats import text_bytes
 
@@ -37,7 +37,6 @@ END = b"\n"  # no word holds white space
 LEAST = 2.0**-23
 LEAST_SLICES = 4096
 SLICE_TEXT = 1 << 20
-PART_BYTES = 1 << 25
 KEY_BITS = 16
 PROBES = 3
 PAIR_WEIGHT = 0.5
@@ -94,11 +93,10 @@ class CorpusModel:
     """The filter, and of the training corpus: hashes (ascending) and counts of
     its frequent words, its tokens and its distinct ones.
 
-    ``parts`` are broadcast bit arrays; ``part``, ``start`` and ``width`` tell
-    where each slice lies, in bits. A slice without n-grams has width 0."""
+    ``bits`` names the filter's file; ``start`` and ``width`` tell where each
+    slice lies in it, in bits. A slice without n-grams has width 0."""
 
-    parts: list[Broadcast]
-    part: np.ndarray
+    bits: str
     start: np.ndarray
     width: np.ndarray
     words: np.ndarray
@@ -107,20 +105,11 @@ class CorpusModel:
     distinct: int
 
     def level(self, grams: np.ndarray) -> np.ndarray:
-        """The level of each n-gram, by membership probes from 1 upwards."""
-        found, home = np.zeros(len(grams), np.int64), _slices(grams, len(self.part))
-        part = np.where(self.width[home] > 0, self.part[home], len(self.parts))
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(len(self.parts) + 1))
-        for number, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-            if a < b:
-                found[order[a:b]] = self._level_in(number, grams[order[a:b]], home[order[a:b]])
-        return found
-
-    def _level_in(self, number: int, grams: np.ndarray, home: np.ndarray) -> np.ndarray:
-        bits = self.parts[number].value
+        """The level of each n-gram, by membership probes from 1 upwards.
+        Ascending n-grams are probed from the file's start to its end."""
+        bits, home, found = mapped(self.bits, np.uint8), _slices(grams, len(self.start)), np.zeros(len(grams), np.int64)
         start, width = self.start[home], self.width[home]
-        found, rest = np.zeros(len(grams), np.int64), np.arange(len(grams))
+        rest = np.flatnonzero(width)
         for level in range(1, LEVELS + 1):
             for probe in range(PROBES):
                 at = start[rest] + _positions(grams[rest], level, probe, width[rest])
@@ -128,8 +117,6 @@ class CorpusModel:
             if not len(rest):
                 break
             found[rest] = level
-        if len(self.parts) > 1:
-            vars(self.parts[number]).pop("_value", None)  # read again from the local copy when next needed
         return found
 
     def probabilities(self, singles: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -221,30 +208,20 @@ def count_grams(texts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def build_model(grams: DataFrame, slices: int) -> CorpusModel:
-    """The model of a table of counts. The filter passes through the driver
-    part by part, and the frequent words are of bounded number."""
+    """The model of a table of counts. The driver passes the filter on slice by
+    slice, and the frequent words are of bounded number."""
     counts = grams.where("bits IS NULL")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     words = counts.where(F.col("n") >= F.lit(LEAST * total)).select("gram", "n").toArrow()
     hashes = np.asarray(words.column("gram").combine_chunks()).view(np.uint64)
     order = np.argsort(hashes)
-    part, start, width = np.zeros(slices, np.int32), np.zeros(slices, np.uint64), np.zeros(slices, np.uint64)
-    parts, pending, size = [], [], 0
-
-    def send() -> None:
-        parts.append(grams.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(pending), np.uint8)))
-        pending.clear()
-
-    for number, bits in grams.where("bits IS NOT NULL").select("slice", "bits").toLocalIterator():
-        if pending and size + len(bits) > PART_BYTES:
-            send()
-            size = 0
-        part[number], start[number], width[number] = len(parts), 8 * size, 8 * len(bits)
-        pending.append(bytes(bits))
+    start, width = np.zeros(slices, np.uint64), np.zeros(slices, np.uint64)
+    file, size = MappedFiles(grams.sparkSession, "gram-filter", "bits"), 0
+    for number, bits in grams.where("bits IS NOT NULL").select("slice", "bits").orderBy("slice").toLocalIterator():
+        start[number], width[number] = 8 * size, 8 * len(bits)
+        file.write(bits)
         size += len(bits)
-    if pending:
-        send()
-    return CorpusModel(parts, part, start, width, hashes[order],
+    return CorpusModel(*file.hand_out(), start, width, hashes[order],
                        np.asarray(words.column("n").combine_chunks())[order], total, distinct)
 
 

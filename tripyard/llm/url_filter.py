@@ -15,17 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.mapped_files import MappedFiles, mapped
 from tripyard.llm.tables import read_table
-from tripyard.session import new_work_dir
 
 SEED = 42  # of Spark's xxhash64
 RULES = (  # verdict, host, start of the path
@@ -35,7 +33,6 @@ RULES = (  # verdict, host, start of the path
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-_CHUNK = 1 << 20
 
 
 def index_entries(rules: DataFrame) -> DataFrame:
@@ -64,32 +61,15 @@ class DigestIndex:
 
 
 def write_index(rules: DataFrame) -> DigestIndex:
-    """Write the entries in the order of their digests to the shared folder,
-    and hand the files to all executors, later ones included. The driver holds
-    one partition of the sorted entries at a time."""
-    spark = rules.sparkSession
-    folder = new_work_dir(spark, "url-digests")
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    paths = [f"{folder}/{folder.rpartition('-')[2]}-{part}" for part in ("digests", "ends", "strings")]
-    at = [jvm.org.apache.hadoop.fs.Path(p) for p in paths]
-    files = [p.getFileSystem(conf).create(p, True) for p in at]
-    waiting, end = [bytearray(), bytearray(), bytearray()], 0
+    """The index of all rules, written in the order of the entries' digests. The
+    driver holds one partition of the sorted entries at a time."""
+    files, end = MappedFiles(rules.sparkSession, "url-digests", "digests", "ends", "strings"), 0
     for row in index_entries(rules).orderBy("digest").toLocalIterator():
         string = f"{row['value']}\n{row['key']}".encode()
         end += len(string)
-        for part, more in zip(waiting, (np.int64(row["digest"]).tobytes(), np.int64(end).tobytes(), string)):
-            part += more
-        if len(waiting[2]) >= _CHUNK:
-            for file, part in zip(files, waiting):
-                file.write(bytes(part))
-                part.clear()
-    for file, part in zip(files, waiting):
-        file.write(bytes(part))
-        file.close()
-    for path in at:
-        spark.sparkContext.addFile(path.getFileSystem(conf).makeQualified(path).toString())
+        files.write(np.int64(row["digest"]).tobytes(), np.int64(end).tobytes(), string)
     longest = rules.agg(F.max(F.length("host"))).first()[0] or 0
-    return DigestIndex(*[p.rpartition("/")[2] for p in paths], longest)
+    return DigestIndex(*files.hand_out(), longest)
 
 
 class MappedIndex:
@@ -114,14 +94,7 @@ class MappedIndex:
         return found
 
 
-@lru_cache(maxsize=4)
 def open_index(index: DigestIndex) -> MappedIndex:
-    def mapped(name: str, kind: type) -> np.ndarray:
-        path = SparkFiles.get(name)
-        with open(path, "rb") as file:
-            empty = not file.read(1)
-        return np.empty(0, kind) if empty else np.memmap(path, kind, "r")
-
     return MappedIndex(mapped(index.digests, np.int64), mapped(index.ends, np.int64), mapped(index.strings, np.uint8))
 
 
