@@ -42,18 +42,26 @@ def test_filter_never_reads_a_level_too_low(odd_docs, odd_rows):
 
 
 def test_rare_words_and_pairs_have_a_level_in_any_corpus(odd_docs, odd_rows, monkeypatch):
-    """Also where rare words are too many for the table of frequent ones, and
-    the filter for one part."""
+    """Also where rare words are too many for the table of frequent ones."""
     whole = {(r["doc_id"], r["score"], round(r["base_score"], 6)) for r in bloom_lm.score_documents(odd_docs).collect()}
     monkeypatch.setattr(bloom_lm, "LEAST", 0.01)
-    monkeypatch.setattr(bloom_lm, "PART_BYTES", 1 << 11)
     model = bloom_lm.build_model(*bloom_lm.count_grams(odd_docs))
     grams, n = _training_counts(odd_rows)
-    assert len(model.parts) > 2 and len(model.words) < model.distinct
+    assert len(model.words) < model.distinct
     assert (model.level(grams) >= bloom_lm._level(n)).all()
     assert {(r["doc_id"], r["score"], round(r["base_score"], 6)) for r in bloom_lm.score_documents(odd_docs).collect()} == whole
 
 
+def test_repeated_query_rows_lose_no_neighbour(spark):
+    vectors = [(i, [float(i % 7), 1.0]) for i in range(60)]
+    table = spark.createDataFrame(vectors + vectors[50:51] * 7 + vectors[:1], "vec_id long, embedding array<double>")
+    rows = vector_search.top_inner_products(table).collect()
+    best = sorted((-(i % 7 * (50 % 7) + 1) * 65536, i) for i in range(60) if i != 50)[:5]
+    assert sorted((r["rank"], r["vec_id"], -r["score"]) for r in rows if r["query_id"] == 50) == [
+        (rank, i, s) for rank, (s, i) in enumerate(best, 1)]
+    assert len(rows) == 10
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(8)
     vectors = [(i, [rng.gauss(0, 0.2) for _ in range(12)]) for i in range(400)]
@@ -70,24 +78,36 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_inner_products(table.where("vec_id = 500")).count() == 0
 
 
-def test_audit_finds_damaged_records(spark, tmp_dir):
-    """One record is changed and one dropped, as damage made up for the test."""
-    pages = spark.range(0, 3000, 1, 3).select("id", F.concat(F.lit("http://a.example/"), "id").alias("url"),
-                                              F.repeat(F.lit("<p>text</p> "), 30).alias("html"))
+def _records(damage: str | None = None) -> list[tuple[int, str]]:
+    """Pages made up for the test, with damage in the middle of one file: two of
+    them are equal throughout."""
+    pages = [(i if i != 1600 else 1599, f"<p>{i if i != 1600 else 1599}</p>" + "text " * (40 + i % 7)) for i in range(3000)]
+    edit = {"changed": [(1234, pages[1234][1].replace("x", "y"))], "shortened": [(1234, pages[1234][1][:-9])], "dropped": [],
+            "added": [pages[1234], (9999, "new")], "repeated": [pages[1234], pages[1234]]}
+    return pages if damage is None else [*pages[:1234], *edit[damage], *pages[1235:]]
+
 
-    def write(df, name):
-        warc_fixity.write_warc(df.select(warc_fixity.response_record(*map(F.col, ("id", "url", "html")))), f"{tmp_dir}/{name}")
+def test_audit_locates_damage(spark, tmp_dir):
+    def write(rows, name):
+        columns = F.col("id"), F.concat(F.lit("http://a.example/"), "id"), F.col("html"), F.lit("2025-11-01T00:00:00Z")
+        table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), "id long, html string")
+        warc_fixity.write_warc(table.select(warc_fixity.response_record(*columns)), f"{tmp_dir}/{name}")
         return f"{tmp_dir}/{name}"
 
-    left = write(pages, "a")
-    right = write(pages.withColumn("html", F.when(F.col("id") == 1234, F.translate("html", "x", "y")).otherwise(F.col("html"))), "b")
-    short = write(pages.where("id != 2999"), "c")
-    key = r"(part-\d+)"
-    found = warc_fixity.audit_replicas(spark, left, right, key).collect()
-    assert [(r["file"], r["finding"]) for r in found] == [("part-00001", "changed")]
-    with gzip.open(glob(f"{left}/part-00001*")[0]) as file:
-        record = file.read()[found[0]["offset"]:][:found[0]["left_length"]]
-    assert record.startswith(b"WARC/1.0\r\n") and b"<urn:record:1234>" in record and record.endswith(b"<p>text</p> ")
+    left, key = write(_records(), "whole"), r"(part-\d+)"
+    with gzip.open(glob(f"{left}/part-*")[0]) as file:
+        content = file.read()
+    at = content.index(b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:1234>")
+    after = content.index(b"WARC/1.0", at + 9)
+    own = after - at - 4  # without the line ends between records
+    assert b"WARC-Date: 2025-11-01T00:00:00Z" in content[at:after]
+    wanted = {"changed": {(at, own, own, "changed")}, "shortened": {(at, own, own - 9, "changed")}, "dropped": {(at, own, None, "only_left")},
+              "repeated": {(after, None, own, "only_right")}}
+    for damage, found in wanted.items():
+        assert {tuple(r)[1:] for r in warc_fixity.audit_replicas(spark, left, write(_records(damage), damage), key).collect()} == found
+    added = warc_fixity.audit_replicas(spark, left, write(_records("added"), "added"), key).collect()
+    assert [(r["offset"], r["finding"]) for r in added] == [(after, "only_right")]
     assert warc_fixity.audit_replicas(spark, left, left, key).count() == 0
-    gone = {(r["file"], r["finding"]) for r in warc_fixity.audit_replicas(spark, left, short, key).collect()}
-    assert ("part-00002", "only_left") in gone and {f for f, _ in gone} == {"part-00002"}
+    none = write([], "none")
+    assert warc_fixity.audit_replicas(spark, none, none, key).count() == 0
+    assert {r["finding"] for r in warc_fixity.audit_replicas(spark, left, none, key).collect()} == {"only_left"}

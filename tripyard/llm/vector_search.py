@@ -67,19 +67,20 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     """Per query its exact ``top`` in this block: query id, vector ids, scores."""
     lengths = np.sqrt(np.square(queries.astype(np.float64)).sum(axis=1))
     scores = np.zeros((len(queries), len(vectors)))
-    possible = np.ones(scores.shape, bool)
-    keep = min(top + 1, len(vectors))  # one more, for the query's own vector
+    others = ids[None, :] != query_ids[:, None]
+    possible, keep = others, min(top, len(vectors))
     for number, (postings, rest) in enumerate(segments):
         scores += queries.astype(np.float64) @ postings.T
         if number < len(segments) // 2 and len(segments) > 4:
             continue
         margin = lengths[:, None] * rest[None, :] * (1 + 1e-9) + 1e-3
-        least = np.partition(scores - margin, len(vectors) - keep, axis=1)[:, len(vectors) - keep]
-        possible = scores + margin >= least[:, None]
+        surely = np.where(others, scores - margin, -np.inf)
+        least = np.partition(surely, len(vectors) - keep, axis=1)[:, len(vectors) - keep]
+        possible = others & (scores + margin >= least[:, None])
         if possible.sum() <= FEW * len(queries):
             break
     for i, query in enumerate(queries):
-        at = np.flatnonzero(possible[i] & (ids != query_ids[i]))
+        at = np.flatnonzero(possible[i])
         exact = vectors[at] @ query
         first = np.lexsort((ids[at], -exact))[:top]
         yield int(query_ids[i]), ids[at][first], exact[first]
@@ -114,11 +115,12 @@ def top_inner_products(embeddings: DataFrame, query_every: int = QUERY_EVERY, to
 
     Ties go to the smaller vec_id. Rows with a NULL id, or a vector that is
     NULL or holds a NULL or non-finite component, take no part. Of rows that
-    share a vec_id each is a candidate.
+    share a vec_id each is a candidate for others, and none for that id, which
+    asks once, with the least of its vectors.
     """
     usable = kept_table(embeddings.select("vec_id", whole_numbers(F.col("embedding")).alias("v"))
                         .where("vec_id IS NOT NULL AND v IS NOT NULL"), "search-vectors")
-    asked = usable.where(F.col("vec_id") % query_every == 0)
+    asked = usable.where(F.col("vec_id") % query_every == 0).groupBy("vec_id").agg(F.min("v").alias("v"))
     n, m = usable.count(), asked.count()
     blocks, query_blocks = -(-n // BLOCK_VECTORS) or 1, -(-m // BLOCK_QUERIES) or 1
     index = _blocks(usable, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), ("block", "ids", "vectors"))
