@@ -25,6 +25,7 @@ import regex
 # Published split pattern of the vocabularies: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_WORDS = 120_000
+LONGEST_KNOWN = 48  # characters of a word that is remembered; longer ones hardly recur
 _LAST_COMPARED = 0x32400  # no character is assigned beyond, but for tags and private use
 _TOUCHING = re.compile(r"\s\s")
 _MATCHES = regex.compile(PATTERN)
@@ -85,8 +86,8 @@ class _Remembered(dict):
 
     When ``limit`` entries have been added, they become the old generation;
     entries of the old one are taken over when they are asked for again, and
-    the others go with the next change. So frequent words stay, and memory is
-    bounded.
+    the others go with the next change. So frequent words stay. As long ones are
+    not kept, memory is bounded in bytes too.
     """
 
     def __init__(self, find: Callable, limit: int):
@@ -97,6 +98,8 @@ class _Remembered(dict):
         value = self.old.get(key)
         if value is None:
             value = self.find(key)
+        if len(key) > LONGEST_KNOWN:
+            return value
         if len(self) >= self.limit:
             self.old = dict(self)
             self.clear()

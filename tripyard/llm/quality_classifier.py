@@ -149,18 +149,25 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out (no label of this document may be learned),
     score, and predicted (1 from a score of ``THRESHOLD``). Repeated rows get
-    a row each; a NULL doc_id matches no label.
+    a row each; a NULL doc_id matches no label. Without documents there is
+    nothing to learn and no row.
     """
     stats = _document_stats(docs, "quality-stats")
-    model = fit(stats.join(training_rows(labels), "doc_id"))
-    scored = stats.select("doc_id", score(model, F.col("stats")).alias("score"))
+    if stats.isEmpty():
+        scored = stats.select("doc_id", F.lit(0.0).alias("score"))
+    else:
+        model = fit(stats.join(training_rows(labels), "doc_id"))
+        scored = stats.select("doc_id", score(model, F.col("stats")).alias("score"))
     return scored.select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
+    """The documents that the classifier accepts, with all their columns; none
+    if there are none."""
+    if docs.isEmpty():
+        return docs
     model = fit(_document_stats(docs.join(training_rows(labels).select("doc_id"), "doc_id", "left_semi"),
                                 "quality-stats").join(training_rows(labels), "doc_id"))
     name = free_name(docs, "quality_score")

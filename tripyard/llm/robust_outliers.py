@@ -39,7 +39,7 @@ CONSISTENCY = 1.33
 
 UNIT = 1024
 # Least standard deviation of each value: smaller differences never count.
-FEATURES = (("log_words", 0.5), ("word_chars", 0.05), ("n_symbols", 0.05), ("n_dup_lines", 0.2),
+FEATURES = (("log_words", 0.5), ("word_chars", 0.05), ("n_symbols", 0.05), ("n_dup_lines", 0.15),
             ("n_repeat_words", 0.2), ("n_short_words", 0.05), ("n_distinct_words", 0.05))
 _FLOOR = np.array([f for _, f in FEATURES]) * UNIT
 _DIMS = len(FEATURES)
@@ -170,9 +170,9 @@ def estimates(rows: DataFrame, min_rows: int = MIN_ROWS, max_steps: int = MAX_ST
     return groups.join(estimate, "group").select("own", "centre", "precision")
 
 
-def judged(rows: DataFrame, estimate: DataFrame, stats: str) -> DataFrame:
+def judged(rows: DataFrame, estimate: DataFrame, stats: str, name: str = "verdict") -> DataFrame:
     """``rows`` with base_failed, distance and kept added in a struct column
-    ``<stats>_verdict``. A row that fails the base rules is never kept."""
+    ``name``. A row that fails the base rules is never kept."""
     own, s = free_name(rows, "own_group"), F.col(stats)
     est = estimate.select(F.col("own").alias(own), F.struct("centre", "precision").alias(own + "_e"))
     joined = rows.withColumn(own, _key(2, F.col("lang"), F.col("source"))).join(est, own, "left")
@@ -183,7 +183,7 @@ def judged(rows: DataFrame, estimate: DataFrame, stats: str) -> DataFrame:
     failed = base_failed(s)
     verdict = F.struct(failed.alias("base_failed"), F.col(own + "_d").alias("distance"),
                        (~failed & (F.coalesce(F.col(own + "_d"), F.lit(0.0)) <= CUTOFF)).alias("kept"))
-    return measured.withColumn(stats + "_verdict", verdict).drop(own, own + "_e", own + "_d")
+    return measured.withColumn(name, verdict).drop(own, own + "_e", own + "_d")
 
 
 def _with_stats(docs: DataFrame) -> DataFrame:
@@ -200,16 +200,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     s = F.col("stats")
     return judged(rows, estimates(rows), "stats").select(
         "doc_id", *[_stat(s, n).alias(n) for n in STAT_NAMES[:5]],
-        "stats_verdict.base_failed", "stats_verdict.kept", "stats_verdict.distance")
+        "verdict.base_failed", "verdict.kept", "verdict.distance")
 
 
 def keep_usual_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the base rules and are no outliers, with all
     their columns."""
     estimate = estimates(kept_table(_with_stats(docs), "outlier-stats"))
-    stats = free_name(docs, "text_stats")
-    rows = judged(docs.withColumn(stats, statistics(F.col("text"))), estimate, stats)
-    return rows.where(F.col(stats + "_verdict.kept")).select(*docs.columns)
+    stats, verdict = free_name(docs, "text_stats"), free_name(docs, "text_verdict")
+    rows = judged(docs.withColumn(stats, statistics(F.col("text"))), estimate, stats, verdict)
+    return rows.where(F.col(verdict + ".kept")).select(*docs.columns)
 
 
 def document_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
