@@ -92,6 +92,17 @@ def test_quarantine_reasons_in_order(spark):
                    ["dropoff_before_pickup", "outside_range", "bad_distance", "negative_total"]]
 
 
+def test_quarantine_is_written_beside_the_valid_rows(spark):
+    """Made-up trips: one good, one with a negative total, and without times."""
+    schema = "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, trip_distance double, total_amount double"
+    time = dt.datetime(2025, 11, 2)
+    trips = spark.createDataFrame([(time, time, 1.0, 5.0), (time, time, 1.0, -5.0), (None, None, 1.0, 5.0)], schema)
+    for _ in range(2):
+        bad = tq.write_quarantine(trips, "valid_check", "quarantine_check")
+        assert sorted(r["reasons"] for r in bad.collect()) == [["missing_time", "outside_range"], ["negative_total"]]
+        assert [r["total_amount"] for r in spark.table("valid_check").collect()] == [5.0]
+
+
 def test_speed_uses_wall_clock_in_any_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -21,12 +21,6 @@ def _c(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project(df: DataFrame, *cols: str, **aliases: str) -> DataFrame:
-    """Select columns; ``aliases`` maps an output name to an input column."""
-    return df.select(*[F.col(c) for c in cols],
-                     *[F.col(src).alias(out) for out, src in aliases.items()])
-
-
 def _timestamp_literal(value) -> Column:
     """A bound as a zone-less timestamp; a date means its midnight."""
     if isinstance(value, Column):
@@ -45,16 +39,6 @@ def filter_time_range(df: DataFrame, col: ColumnLike, start, end) -> DataFrame:
     return df.where(time_range(col, start, end))
 
 
-def filter_at_most(df: DataFrame, col: ColumnLike, bound) -> DataFrame:
-    """Inclusive ceiling: drops NULLs, keeps zero and negative values."""
-    return df.where(_c(col) <= F.lit(bound))
-
-
-def filter_equals(df: DataFrame, col: ColumnLike, value) -> DataFrame:
-    """Exact, case-sensitive equality."""
-    return df.where(_c(col) == F.lit(value))
-
-
 def filter_like(df: DataFrame, col: ColumnLike, pattern: str) -> DataFrame:
     """SQL ``LIKE``: ``%`` matches any run and ``_`` any one character."""
     return df.where(_c(col).like(pattern))
@@ -72,21 +56,6 @@ def rows_at_max(df: DataFrame, col: str, ceiling=None) -> DataFrame:
     return df.where(F.col(col) == top)
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
-    """Inner equi-join naming a location ID; unmatched and NULL keys drop out."""
-    return df.join(dim, df[key] == dim[dim_key], "inner")
-
-
-def join_filtered_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str,
-                            predicate: Column) -> DataFrame:
-    """Restrict rows through a filtered dimension, carrying its columns.
-
-    Not a semi-join: a dimension key present twice multiplies the row.
-    """
-    sub = dim.where(predicate)
-    return df.join(sub, df[key] == sub[dim_key], "inner")
-
-
 def join_pickup_dropoff(df: DataFrame, zones: DataFrame, pu: str = "PULocationID",
                         do: str = "DOLocationID") -> DataFrame:
     """Name pickup and drop-off zones, using the lookup in both roles.
@@ -108,16 +77,6 @@ def count_rows(df: DataFrame, alias: str = "count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
-def max_value(df: DataFrame, col: str) -> DataFrame:
-    """Global maximum; NULL on empty input."""
-    return df.agg(F.max(col).alias(col))
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Sum per key; an all-NULL group sums to NULL. Partial sums run map-side."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(alias or col))
-
-
 def sort_desc(df: DataFrame, col: str) -> DataFrame:
     """Full descending sort with NULLs first."""
     return df.orderBy(F.desc_nulls_first(col))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.relational import (count_rows, join_pickup_dropoff, rows_at_max,
                                            time_range, top_k, with_zone_attributes)
 from tripyard.plans.sources import snapshot, zones
+from tripyard.sources.tables import replace_table
 
 MONTH_START = "2025-11-01"
 MONTH_END = "2025-12-01"
@@ -198,7 +199,6 @@ def write_quarantine(trips: DataFrame, clean_table: str, quarantine_table: str,
                      start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Write valid rows to a clean table and the rest, with reasons, to a
     quarantine table (both full refreshes); returns the quarantine table."""
-    from tripyard.sources.tables import replace_table
     valid, bad = split_valid_and_quarantine(trips, start, end)
     replace_table(valid, clean_table)
     return replace_table(bad, quarantine_table)
@@ -409,7 +409,9 @@ def ratecode_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_trip_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return invalid_trip_quarantine(snapshot(spark, source_dir))
+    """Write the valid rows to the table ``valid_trips`` and the others, with
+    their reasons, to ``quarantined_trips``; returns the latter."""
+    return write_quarantine(snapshot(spark, source_dir), "valid_trips", "quarantined_trips")
 
 
 def trips_with_zone_names_job(spark: SparkSession, source_dir: str) -> DataFrame:
