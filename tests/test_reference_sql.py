@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 from tripyard.plans import trip_queries as tq
+from tripyard.plans.publication import publish_anonymous_trips_job
 from tripyard.plans.reference_sql import reference_sql, reference_sql_names
+from tripyard.plans.sharing import count_shareable_trips_job
 from tripyard.plans.snapshot import load_green_snapshot_job
 
 from conftest import data_dir
@@ -36,6 +38,7 @@ JOBS = {
     "short_trip_share_by_zone": tq.short_trip_share_by_zone_job,
     "cbd_fee_daily": tq.cbd_fee_daily_job,
     "invalid_trip_quarantine": tq.invalid_trip_quarantine_job,
+    "count_shareable_trips": count_shareable_trips_job,
 }
 
 
@@ -74,7 +77,7 @@ def test_query_matches_reference_sql(spark, name, sf):
 
 
 def test_every_sql_file_has_a_query():
-    assert set(reference_sql_names()) - set(JOBS) <= {"load_green_snapshot", "zone_lookup_quality"}
+    assert set(reference_sql_names()) - set(JOBS) <= {"load_green_snapshot", "publish_anonymous_trips", "zone_lookup_quality"}
 
 
 def test_zone_lookup_quality_matches_sql(spark):
@@ -89,3 +92,14 @@ def test_snapshot_load_matches_sql(spark):
     sf_dir = data_dir("sf0.001")
     got = _bag(load_green_snapshot_job(spark, sf_dir, table="snapshot_load_check").collect())
     assert got == _bag(_duck(sf_dir, reference_sql("load_green_snapshot")))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_published_groups_match_sql(spark, sf):
+    """Means may differ in their last digits, as sums depend on the order of rows."""
+    sf_dir = data_dir(sf)
+    got, want = ({tuple(r[:5]): tuple(r[5:]) for r in rows} for rows in (
+        publish_anonymous_trips_job(spark, sf_dir).collect(), _duck(sf_dir, reference_sql("publish_anonymous_trips"))))
+    assert got.keys() == want.keys() and {key[0] for key in got} >= {2, 3}
+    for key, means in got.items():
+        assert list(means) == [mean if mean is None else pytest.approx(mean, rel=1e-9) for mean in want[key]]
