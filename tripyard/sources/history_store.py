@@ -32,6 +32,7 @@ from tripyard.sources.paths import children, exists, write_text
 from tripyard.sources.tables import database_location, ensure_database
 
 COMMIT, REGISTERED = "commit.json", "_REGISTERED"
+WITHDRAWN = "withdrawn"
 LEDGER_SCHEMA = ("service string, filename string, source_bytes bigint, source_modified bigint, data_lines bigint, "
                  "rows_inserted bigint, status string, reason string, committed_at string")
 BYTES_PER_BUCKET = 256 << 20
@@ -40,8 +41,8 @@ MOST_BUCKETS = 4096
 
 @dataclass(frozen=True)
 class FileRecord:
-    """What became of one source file. ``status`` is ``loaded``, ``rejected``
-    or ``salvaged`` (loaded without its malformed lines)."""
+    """What became of one source file. ``status`` is ``loaded``, ``rejected``,
+    ``salvaged`` (loaded without its malformed lines) or ``withdrawn``."""
 
     service: str
     filename: str
@@ -115,12 +116,15 @@ def commit_load(spark: SparkSession, table: str, rows: DataFrame | None,
                 records: list[FileRecord]) -> dict[str, int]:
     """Add rows to a history table, with a record for each source file.
 
-    Where the table has rows of the same file already, they are kept. Returns
-    the rows added per file.
+    Where the table has rows of the same file already, they are kept; those of
+    a file that is recorded as withdrawn leave. Returns the rows added per file.
     """
     now = datetime.now(timezone.utc).isoformat()
     folder = f"{_loads(spark, table)}/{now.replace(':', '').replace('+0000', '')}-{uuid.uuid4().hex[:8]}"
     added = {} if rows is None else _write_partitions(spark, table, rows, folder)
+    for r in records:
+        if r.status == WITHDRAWN:
+            write_text(spark, f"{folder}/{WITHDRAWN}/{r.filename}", "")
     lines = [json.dumps(asdict(replace(r, rows_inserted=added.get(r.filename, 0))) | {"committed_at": now}) for r in records]
     write_text(spark, f"{folder}/{COMMIT}", "\n".join(lines) + "\n")
     register(spark, table, folder)
@@ -153,6 +157,10 @@ def register(spark: SparkSession, table: str, folder: str) -> None:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
     for name in parts.keys() & known:
         spark.sql(f"ALTER TABLE {table} PARTITION (filename='{_quoted(name)}') SET LOCATION '{_quoted(parts[name])}'")
+    for name in {p.rpartition("/")[2] for p in children(spark, f"{folder}/{WITHDRAWN}")} & known:
+        # dropping a partition deletes its folder, so it first gets one without any files
+        spark.sql(f"ALTER TABLE {table} PARTITION (filename='{_quoted(name)}') SET LOCATION '{_quoted(folder)}/no-rows/{_quoted(name)}'")
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (filename='{_quoted(name)}')")
     spark.catalog.refreshTable(table)
     write_text(spark, f"{folder}/{REGISTERED}", "")
 
