@@ -38,6 +38,14 @@ def test_hourly_pickups_equal_batch(spark, tmp_dir):
     assert [g[:3] for g in got] == [w[:3] for w in want]
 
 
+def test_file_counts_of_a_table_of_several_files(spark, tmp_dir):
+    """A table can be one file or a folder of files."""
+    feed = [(i, f"yellow_tripdata_2021-0{1 + i % 2}.csv", f"line {i % 5}") for i in range(20)]
+    spark.createDataFrame(feed, "line_id long, filename string, line string").repartition(3).write.parquet(f"{tmp_dir}/trip_feed.parquet")
+    got = sorted(tuple(r) for r in sc.streaming_file_counts_job(spark, tmp_dir).collect())
+    assert got == [("yellow_tripdata_2021-01.csv", 10, 5, 18), ("yellow_tripdata_2021-02.csv", 10, 5, 19)]
+
+
 def _write(root, month, lines):
     path = os.path.join(root, "yellow", f"yellow_tripdata_{month}.csv.gz")
     os.makedirs(os.path.dirname(path), exist_ok=True)

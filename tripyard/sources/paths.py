@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _located(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of the paths that exist, in their order."""
     return [p for p in paths if exists(spark, p)]
