@@ -46,6 +46,13 @@ def test_file_counts_of_a_table_of_several_files(spark, tmp_dir):
     assert got == [("yellow_tripdata_2021-01.csv", 10, 5, 18), ("yellow_tripdata_2021-02.csv", 10, 5, 19)]
 
 
+def test_hourly_pickups_of_a_table_of_several_files(spark, tmp_dir):
+    trips = spark.read.parquet(f"{data_dir('sf0.001')}/green_trips.parquet")
+    trips.repartition(3).write.parquet(f"{tmp_dir}/green_trips.parquet")
+    hours = sc.streaming_hourly_pickups_job(spark, tmp_dir)
+    assert hours.agg(F.sum("trips")).first()[0] == trips.count()
+
+
 def _write(root, month, lines):
     path = os.path.join(root, "yellow", f"yellow_tripdata_{month}.csv.gz")
     os.makedirs(os.path.dirname(path), exist_ok=True)
