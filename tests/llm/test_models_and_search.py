@@ -78,6 +78,16 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_inner_products(table.where("vec_id = 500")).count() == 0
 
 
+def test_search_sends_no_vectors_through_the_driver(spark, monkeypatch):
+    """Queries go to many blocks of vectors; these copies are shuffled, not broadcast."""
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 50)
+    rng = random.Random(9)
+    table = spark.createDataFrame([(i, [rng.gauss(0, 0.2) for _ in range(8)]) for i in range(1000)], "vec_id long, embedding array<float>")
+    found = vector_search.top_inner_products(table)
+    assert len(found.collect()) == 100
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _records(damage: str | None = None) -> list[tuple[int, str]]:
     """Pages made up for the test, with damage in the middle of one file: two of
     them are equal throughout."""
