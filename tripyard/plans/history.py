@@ -9,13 +9,15 @@ loading the files one by one in ascending month order.
 
 Files are loaded in groups of consecutive months, each one set-based plan:
 
-1. parse, validate and fingerprint every line once, reading each file once, and
-   write the batch to the run's work folder;
+1. read each file once, deal its lines out in blocks, so that a large file keeps
+   many tasks busy, parse, validate and fingerprint them, and write the batch to
+   the run's work folder;
 2. reject files with a malformed line, keeping the first one as the reason;
 3. find the few fingerprints of which not every row enters: those in several
    files of the group, from an aggregate that is combined before its shuffle,
    and those already stored. For the latter only the group's fingerprints are
-   shuffled: stored ones are bucketed by fingerprint and read where they lie;
+   shuffled: stored ones are bucketed by fingerprint and read where they lie, as
+   long as the buckets are small enough for one task each;
 4. drop these rows and commit the others (see ``sources.history_store``). While
    the list is short it is broadcast, and the rows themselves are never shuffled:
    each task writes those of the file that it reads.
@@ -42,7 +44,8 @@ from tripyard.sources.paths import existing_paths, file_version
 from tripyard.sources.tables import ensure_table, truncate_table
 
 FILES_AT_ONCE = 24
-HASHED_IDS = 4_000_000  # fingerprints of one bucket that a task may hold in memory
+LINES_TOGETHER = 1 << 17  # neighbouring lines of a file that one task parses
+TASK_IDS = 1_000_000  # fingerprints, new and stored, that one task compares
 BROADCAST_IDS = 1_000_000  # fingerprints that every executor may hold in memory
 REPORT_SCHEMA = "service string, filename string, data_lines bigint, rows_inserted bigint, status string, reason string"
 
@@ -68,12 +71,14 @@ def _stored_ids(table: str, firsts: DataFrame, lines: int) -> DataFrame | None:
     spark = firsts.sparkSession
     if not stored_files(spark, table):
         return None
-    ids, buckets = firsts.select("unique_row_id"), stored_buckets(spark, table)
-    if buckets:
-        ids = ids.repartition(buckets, "unique_row_id")
-        if lines / buckets <= HASHED_IDS:
-            ids = ids.hint("shuffle_hash")
-    return spark.table(table).select("unique_row_id").join(ids, "unique_row_id", "left_semi").distinct()
+    ids, stored, buckets = firsts.select("unique_row_id"), spark.table(table).select("unique_row_id"), stored_buckets(spark, table)
+    total = lines + stored.count()
+    if buckets and total / buckets <= TASK_IDS:
+        ids = ids.repartition(buckets, "unique_row_id").hint("shuffle_hash")
+    else:  # a history that has outgrown its buckets
+        tasks = max(total // TASK_IDS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        ids, stored = (df.repartition(tasks, "unique_row_id") for df in (ids, stored))
+    return stored.join(ids, "unique_row_id", "left_semi").distinct()
 
 
 def entering_rows(batch: DataFrame, work: str, table: str | None = None, lines: int = 0) -> DataFrame:
@@ -113,13 +118,19 @@ def merge_insert_only(source: DataFrame, table: str, records: Sequence[FileRecor
 def load_parsed_files(parsed: DataFrame, layout: FeedLayout, table: str, versions: dict[str, tuple[int, int]]) -> None:
     """Load the parsed lines of some files (read more than once, so stored), and
     record what became of each. ``versions`` names the files, also those without
-    lines, with their size and modification time, if they have any."""
-    status = {r["filename"]: r for r in file_status(parsed).collect()}
+    lines, with their size and modification time, if they have any. Lines have a
+    ``line_number``, or else a ``line_id`` that ascends within a file."""
+    numbered = "line_number" in parsed.columns
+    found = file_status(parsed if numbered else parsed.withColumnRenamed("line_id", "line_number")).collect()
+    status = {r["filename"]: r for r in found}
+    first = {name: r["first_malformed"]["line_number"] for name, r in status.items() if r["first_malformed"]}
+    if first and not numbered:
+        first = _line_numbers(parsed, first)
     records = []
     for name, version in versions.items():
         r = status.get(name)
         lines, bad = (r["data_lines"], r["first_malformed"]) if r else (0, None)
-        reason = bad and (f"{r['malformed_lines']} malformed lines, the first is line {bad['line_number']}: {bad['reason']}"
+        reason = bad and (f"{r['malformed_lines']} malformed lines, the first is line {first[name]}: {bad['reason']}"
                           + (f" in {bad['bad_column']}" if bad["bad_column"] else ""))
         records.append(FileRecord(layout.service, name, lines, "rejected" if bad else "loaded", reason, *version))
     good = [r.filename for r in records if r.status == "loaded" and r.data_lines]
@@ -130,9 +141,22 @@ def load_parsed_files(parsed: DataFrame, layout: FeedLayout, table: str, version
         commit_load(parsed.sparkSession, table, None, records)
 
 
+def _line_numbers(lines: DataFrame, ids: dict[str, int]) -> dict[str, int]:
+    """The number, within its file, of one line of each file, given by its ID."""
+    wanted = lines.sparkSession.createDataFrame(list(ids.items()), "filename string, _id long")
+    upto = lines.join(F.broadcast(wanted), "filename").where("line_id <= _id").groupBy("filename").count()
+    return {r["filename"]: r["count"] for r in upto.collect()}
+
+
+def dealt_lines(lines: DataFrame) -> DataFrame:
+    """Scanned lines in blocks of neighbours. One task reads a gzip file, but
+    many can parse it, and each of them still meets few files."""
+    return lines.repartition("filename", F.floor(F.col("row") / LINES_TOGETHER))
+
+
 def _parse_to_work(spark: SparkSession, paths: Sequence[str], layout: FeedLayout, work: str) -> DataFrame:
     """Parsed lines of monthly files, stored, without the files' headers."""
-    parse_service_lines(scan_file_lines(spark, paths), layout).write.parquet(f"{work}/batch")
+    parse_service_lines(dealt_lines(scan_file_lines(spark, paths)), layout).write.parquet(f"{work}/batch")
     return number_file_lines(spark.read.parquet(f"{work}/batch"))
 
 

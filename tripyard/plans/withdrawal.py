@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans.history import entering_rows, parse_service_lines
+from tripyard.plans.history import dealt_lines, entering_rows, parse_service_lines
 from tripyard.schemas import SERVICES, FeedLayout, layout_for
 from tripyard.session import new_work_dir, remove_own_dir
 from tripyard.sources.files import monthly_paths, scan_file_lines
@@ -48,6 +48,13 @@ def withdraw_month_file(spark: SparkSession, root: str, service: str = "yellow",
     return before.join(after, list(columns), "full").select(*columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after")])
 
 
+def same_trips(rows: DataFrame, table: str, name: str) -> DataFrame:
+    """Those of the rows whose trips the history holds from the file ``name``."""
+    stored = rows.sparkSession.table(table).where(F.col("filename") == name).select("unique_row_id")
+    # dealt out anew, as all rows would else be joined in as few tasks as the table has buckets
+    return rows.join(stored.repartition("unique_row_id").distinct(), "unique_row_id", "left_semi")
+
+
 def _withdraw(spark: SparkSession, root: str, layout: FeedLayout, month: str, history_db: str) -> None:
     table, name = layout.history_table(history_db), layout.filename(month)
     records = latest_records(spark, table)
@@ -59,9 +66,8 @@ def _withdraw(spark: SparkSession, root: str, layout: FeedLayout, month: str, hi
         raise FileNotFoundError(f"{name} stays: files that may hold the same trips are missing: {', '.join(lost)}")
     work = new_work_dir(spark, f"withdraw-{layout.service}")
     try:
-        leaving = spark.table(table).where(F.col("filename") == name).select("unique_row_id").distinct()
-        lines = parse_service_lines(scan_file_lines(spark, list(others.values())), layout).where("reason IS NULL")
-        lines.select(*layout.table_columns).join(leaving, "unique_row_id", "left_semi").write.parquet(f"{work}/again")
+        lines = parse_service_lines(dealt_lines(scan_file_lines(spark, list(others.values()))), layout).where("reason IS NULL")
+        same_trips(lines.select(*layout.table_columns), table, name).write.parquet(f"{work}/again")
         again = spark.read.schema(layout.table_schema).parquet(f"{work}/again")
         gaining = [records[r["filename"]] for r in again.select("filename").distinct().collect()]
         commit_load(spark, table, entering_rows(again, work) if gaining else None,
