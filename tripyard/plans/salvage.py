@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.plans.history import merge_insert_only, parse_service_lines, source_name
+from tripyard.plans.history import dealt_lines, merge_insert_only, parse_service_lines, source_name
 from tripyard.schemas import DEFAULT_MONTHS, SERVICES, layout_for
 from tripyard.session import dynamic_overwrite_session, new_work_dir, remove_own_dir
 from tripyard.sources.files import monthly_paths, number_file_lines, scan_file_lines
@@ -67,7 +67,7 @@ def _salvage(spark: SparkSession, paths: dict[str, str], layout, table: str, qua
     work = new_work_dir(spark, f"salvage-{layout.service}")
     try:
         versions = {name: file_version(spark, path) for name, path in paths.items()}
-        lines = scan_file_lines(spark, list(paths.values())).withColumn("text", F.col("line"))
+        lines = dealt_lines(scan_file_lines(spark, list(paths.values()))).withColumn("text", F.col("line"))
         parse_service_lines(lines, layout).write.parquet(f"{work}/batch")
         parsed = number_file_lines(spark.read.parquet(f"{work}/batch"))
         malformed = parsed.where("reason IS NOT NULL").withColumnRenamed("text", "line").select(*QUARANTINE.names)
