@@ -8,7 +8,7 @@ folder under the checkpoint root; later queries of the session read only the
 columns they need. A parse is used again only while the source's files are the
 same, by path, size and modification time.
 
-The same holds for the history: the first question about it loads the parsed
+The same holds for the history: the first question about it parses and loads the
 files into tables of a database of their own, by the rules of every other load.
 Later questions read these tables, and rows that a later load adds count at once.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripyard.plans.history import load_parsed_files, misnamed_lines, parse_service_lines, service_lines
 from tripyard.plans.sources import feed_table, table_path
 from tripyard.schemas import SERVICES, layout_for
-from tripyard.session import new_work_dir
+from tripyard.session import new_work_dir, remove_own_dir
 from tripyard.sources.files import feed_lines_from_table
 from tripyard.sources.history_store import ensure_history
 
@@ -64,15 +64,26 @@ def feed_history(spark: SparkSession, source_dir: str) -> str:
         folder = new_work_dir(spark, "history")
         database = f"nyc_taxi_{folder.rpartition('-')[2]}"
         spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
-        size = sum(length for _, length, _ in key[1])
-        for service, parsed in feed_batch(spark, source_dir).items():
-            layout = layout_for(service)
-            names = [r["filename"] for r in parsed.select("filename").distinct().collect()]
-            load_parsed_files(parsed, layout, ensure_history(spark, layout, database, size), dict.fromkeys(names, ()))
+        for service in SERVICES:
+            _load_service(spark, source_dir, service, database)
         _LOADED[key] = database
     return _LOADED[key]
 
 
+def _load_service(spark: SparkSession, source_dir: str, service: str, database: str) -> None:
+    """Load one service's files. Their lines are parsed where they are read: a load
+    needs the order of lines only to name the first malformed one."""
+    layout, work = layout_for(service), new_work_dir(spark, f"feed-{service}")
+    try:
+        lines = service_lines(feed_table(spark, source_dir), service).select("filename", "line_id", "line")
+        parse_service_lines(lines, layout).write.parquet(work)
+        parsed = spark.read.parquet(work)
+        names = [r["filename"] for r in parsed.select("filename").distinct().collect()]
+        load_parsed_files(parsed, layout, ensure_history(spark, layout, database), dict.fromkeys(names, ()))
+    finally:
+        remove_own_dir(spark, work)
+
+
 def _parsed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     key = _source_key(spark, source_dir)
     if key not in _PARSED:
