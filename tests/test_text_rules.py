@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripyard.functions.casts import cast_columns, lossy_cast_count
+from tripyard.operators import feed
 from tripyard.operators.feed import parse_feed_lines
 from tripyard.plans import quality, trip_queries
 from tripyard.plans.feed_batch import feed_batch
@@ -79,3 +81,25 @@ def test_files_added_to_a_folder_are_seen(spark, tmp_dir):
     assert feed_batch(spark, tmp_dir)["yellow"].count() == 1
     rows.withColumn("line_id", F.lit(2).cast("long")).write.parquet(f"{path}/day=2")
     assert feed_batch(spark, tmp_dir)["yellow"].count() == 2
+
+
+def test_usual_lines_do_not_need_the_full_pattern(spark, monkeypatch):
+    monkeypatch.setattr(feed, "line_pattern", lambda kinds: "(?!)")  # matches nothing
+    assert [r["reason"] for r in parsed(spark, "N", "", '"N"')] == [None, None, "bad_value"]
+
+
+def test_usual_fields_are_well_formed():
+    texts = ["", "0", "+1", "-", "1.", "-1.5", ".5", "1.5.", "1e5", " 1", "1,", '"', '""', "a b", "2021-01-05 10:00:00",
+             "2021-01-05 10:00:00.", "2021-01-05 10:00:00.123456", "2021-01-05 10:00:00.1234567", "2021-01-05", "1\n", "\u2028"]
+    for kind in ("int", "double", "timestamp_ntz", "string"):
+        usual, full = (re.compile(p([kind]).replace(r"\z", r"\Z")) for p in (feed.usual_line_pattern, feed.line_pattern))
+        assert {t for t in texts if usual.match(t)} <= {t for t in texts if full.match(t)}
+
+
+def test_file_status_sorts_no_good_lines(spark):
+    lines = spark.createDataFrame([("a", 1, None, None), ("a", 3, "bad_value", "extra"), ("a", 2, "field_count", None), ("b", 1, None, None)],
+                                  "filename string, line_number long, reason string, bad_column string")
+    status = feed.file_status(lines)
+    assert "HashAggregate" in status._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["filename"], r["data_lines"], r["malformed_lines"], r["first_malformed"] and tuple(r["first_malformed"]), r["status"])
+                  for r in status.collect()) == [("a", 3, 2, (2, "field_count", None), "rejected"), ("b", 1, 0, None, "loaded")]

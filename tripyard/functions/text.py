@@ -50,7 +50,7 @@ def double_text(c: ColumnLike) -> Column:
     """
     s = _col(c).cast("double").cast("string")
     # common case: plain notation; drop the trailing ".0" Spark always prints
-    plain = F.regexp_replace(s, r"[.]0$", "")
+    plain = F.when(s.endswith(".0"), F.substr(s, F.lit(1), F.length(s) - 2)).otherwise(s)
     # rare case: scientific notation with one digit before the point
     digits = F.regexp_replace(F.regexp_replace(s, r"^-?([0-9])[.]([0-9]*)E.*$", "$1$2"), "0+$", "")
     point = F.substring_index(s, "E", -1).try_cast("int") + 1

@@ -29,6 +29,15 @@ _VALUE = {
     "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?",
 }
 
+# What nearly all fields look like, without quotes or exponents. As no quantifier
+# ever steps back, a line is checked several times faster than with the full pattern.
+_USUAL = {
+    "int": r"(?:[+-]?+[0-9]++)?+",
+    "double": r"(?:[+-]?+[0-9]++(?:[.][0-9]*+)?+)?+",
+    "timestamp_ntz": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6}+)?+)?+",
+    "string": r'[^,"]*+',
+}
+
 
 def _field_pattern(kind: str) -> str:
     """Raw-field pattern: a value, optionally quoted, or empty, or ``""``."""
@@ -43,6 +52,11 @@ def line_pattern(kinds: list[str]) -> str:
     return "^" + ",".join(_field_pattern(k) for k in kinds) + r"\z"
 
 
+def usual_line_pattern(kinds: list[str]) -> str:
+    """A fast pattern that most well-formed lines match, and no other line."""
+    return "^" + ",".join(_USUAL[k] for k in kinds) + r"\z"
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line; commas inside a quoted field do not split."""
     return (F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
@@ -95,7 +109,8 @@ def parse_feed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     conv_bad = unconverted[0]
     for u in unconverted[1:]:
         conv_bad = conv_bad | u
-    step3 = step2.withColumn("_good", F.col("line").rlike(line_pattern(kinds)) & ~conv_bad)
+    well_formed = F.col("line").rlike(usual_line_pattern(kinds)) | F.col("line").rlike(line_pattern(kinds))
+    step3 = step2.withColumn("_good", well_formed & ~conv_bad)
     good = F.col("_good")
 
     # Diagnosis of a bad line: the first field, in layout order, that fails.
@@ -142,9 +157,10 @@ def file_status(parsed: DataFrame) -> DataFrame:
     """Per file: data_lines, malformed_lines, first_malformed (line_number,
     reason and bad_column; NULL if none) and status (loaded or rejected)."""
     bad = F.col("reason").isNotNull()
-    return (parsed.groupBy("filename")
-            .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(bad).alias("malformed_lines"),
-                 F.min(F.when(bad, F.struct("line_number", "reason", "bad_column"))).alias("first_malformed"))
+    counts = parsed.groupBy("filename").agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(bad).alias("malformed_lines"))
+    # the least of several columns needs sorted rows, so it is taken of the malformed ones alone
+    first = parsed.where(bad).groupBy("filename").agg(F.min(F.struct("line_number", "reason", "bad_column")).alias("first_malformed"))
+    return (counts.join(F.broadcast(first), "filename", "left")
             .withColumn("status", F.when(F.col("malformed_lines") == 0, F.lit("loaded"))
                         .otherwise(F.lit("rejected"))))
 
