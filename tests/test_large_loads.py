@@ -50,6 +50,20 @@ def test_lookup_in_a_history_that_has_outgrown_its_buckets(spark, stored, monkey
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_lookup_in_more_tasks_than_a_shuffle_has_by_default(spark, stored, monkeypatch):
+    """No task reads a whole bucket of stored fingerprints, and all new ones with it."""
+    monkeypatch.setattr(history, "TASK_IDS", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        ids = spark.createDataFrame(spark.table(stored).select("unique_row_id").collect(), "unique_row_id string")
+        found = history._stored_ids(stored, ids, 20)
+        assert found.count() == 20
+        assert "Bucketed: true" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_lines_of_one_file_are_parsed_by_many_tasks(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(history, "LINES_TOGETHER", 2)
     monkeypatch.setattr(history, "parse_service_lines", lambda lines, _: lines.withColumn("task", F.spark_partition_id()))

@@ -78,7 +78,8 @@ def _stored_ids(table: str, firsts: DataFrame, lines: int) -> DataFrame | None:
     else:  # a history that has outgrown its buckets
         tasks = max(total // TASK_IDS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ids, stored = (df.repartition(tasks, "unique_row_id") for df in (ids, stored))
-    return stored.join(ids, "unique_row_id", "left_semi").distinct()
+    # not a semi-join, as Spark moves that below the repartition of its left side, back to one task per bucket
+    return stored.join(ids, "unique_row_id").distinct()
 
 
 def entering_rows(batch: DataFrame, work: str, table: str | None = None, lines: int = 0) -> DataFrame:
